@@ -47,6 +47,50 @@ def deliveries(raw: DataFrame) -> DataFrame:
             .repartition("symbol"))
 
 
+def latest_writes(raw: DataFrame) -> DataFrame:
+    """Greatest ingest instant per ``(landing_date, symbol)`` file.
+
+    Reads three columns and aggregates map-side, so it stays cheap over the
+    whole landing zone.
+    """
+    return (raw.groupBy("landing_date", "symbol")
+            .agg(F.max(utc_instant("ingested_at")).alias("_latest")))
+
+
+def run_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataFrame:
+    """The raw rows a run over ``[start, end]`` needs, and no others.
+
+    * rows dated in ``[start - max_gap_days, end]`` (all earlier dates when
+      ``max_gap_days`` is None): the bars of the range and their lookback;
+    * undated rows landed in the range;
+    * every delivery of a bar key that a landing in the range delivered, so
+      rows landed in the range are classified exactly as over the whole table.
+
+    The two parts are disjoint, so no row is counted twice.
+    """
+    lo = F.lit(start).cast("date")
+    hi = F.lit(end).cast("date")
+    d = F.col("date")
+    in_dates = d <= hi if max_gap_days is None else d.between(F.date_sub(lo, max_gap_days), hi)
+    landed_in_range = F.col("landing_date").between(lo, hi)
+    direct = raw.where(in_dates | (d.isNull() & landed_in_range))
+    keys = (raw.where(landed_in_range & d.isNotNull()).select("symbol", "date").distinct())
+    other = (raw.where(d.isNotNull() & ~in_dates)
+             .join(keys, ["symbol", "date"], "left_semi"))
+    return direct.unionByName(other)
+
+
+def current_deliveries_of(raw: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like :func:`current_deliveries` for a subset ``rows`` of ``raw``.
+
+    Which write of a file is current is decided over the whole of ``raw``.
+    """
+    current = (rows.join(latest_writes(raw), ["landing_date", "symbol"])
+               .where(utc_instant("ingested_at") == F.col("_latest"))
+               .drop("_latest"))
+    return deliveries(current)
+
+
 def current_deliveries(raw: DataFrame) -> DataFrame:
     """Distinct rows of the latest write of each ``(landing_date, symbol)`` file.
 
@@ -121,6 +165,13 @@ def classified_rows(raw: DataFrame) -> DataFrame:
     return resolved_rows(current_deliveries(raw)).withColumn("reasons", reasons_column())
 
 
+def classified_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataFrame:
+    """Classified rows of :func:`run_slice`: exact for bars dated in the range (with
+    their lookback) and for every row landed in the range."""
+    current = current_deliveries_of(raw, run_slice(raw, start, end, max_gap_days))
+    return resolved_rows(current).withColumn("reasons", reasons_column())
+
+
 def clean_from_classified(classified: DataFrame) -> DataFrame:
     return (classified.where(F.size("reasons") == 0)
             .select("symbol", "trade_date", "open", "high", "low", "close", "volume",
