@@ -80,6 +80,34 @@ def run_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataF
     return direct.unionByName(other)
 
 
+def slice_for_sets(raw: DataFrame, dates: DataFrame | None = None,
+                   landings: DataFrame | None = None, max_gap_days: int = 1) -> DataFrame:
+    """Like :func:`run_slice` for arbitrary sets of trade dates and landing dates.
+
+    ``dates`` (column ``date``) selects bars whose features are needed, with
+    ``max_gap_days`` of lookback; ``landings`` (column ``landing_date``) selects
+    landings whose rows must be classified exactly. Both sets are bounded by
+    the calendar, so they are joined by broadcast. Rows may appear in more than
+    one part; classification counts distinct rows only.
+    """
+    parts = []
+    if dates is not None:
+        wanted = dates.select("date").distinct()
+        for back in range(1, max_gap_days + 1):
+            wanted = wanted.unionByName(dates.select(F.date_sub("date", back).alias("date")))
+        parts.append(raw.join(F.broadcast(wanted.distinct()), "date", "left_semi"))
+    if landings is not None:
+        lands = F.broadcast(landings.select("landing_date").distinct())
+        in_lands = raw.join(lands, "landing_date", "left_semi")
+        parts.append(in_lands.where(F.col("date").isNull()))
+        keys = in_lands.where(F.col("date").isNotNull()).select("symbol", "date").distinct()
+        parts.append(raw.join(keys, ["symbol", "date"], "left_semi"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def current_deliveries_of(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """Like :func:`current_deliveries` for a subset ``rows`` of ``raw``.
 

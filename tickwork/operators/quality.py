@@ -36,7 +36,11 @@ def raw_audit(expected: DataFrame, raw: DataFrame) -> DataFrame:
     ``expected`` has columns ``run_date`` and ``symbol`` (see
     :func:`tickwork.operators.universe.universe_on_date`).
     """
-    counts = file_issue_counts(raw)
+    return audit_from_counts(expected, file_issue_counts(raw))
+
+
+def audit_from_counts(expected: DataFrame, counts: DataFrame) -> DataFrame:
+    """Audit issues of expected files from stored per-file counts (see :func:`file_issue_counts`)."""
     wanted = expected.select(F.col("run_date").alias("landing_date"), "symbol")
     joined = wanted.join(counts, ["landing_date", "symbol"], "left")
     issues = F.when(

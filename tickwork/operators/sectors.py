@@ -45,15 +45,14 @@ def sector_enrichment(staged: DataFrame, meta: DataFrame) -> DataFrame:
         "sector", "market_cap_bucket")
 
 
-def sector_performance(enriched: DataFrame) -> DataFrame:
-    """One row per ``(trade_date, sector)``: return, dispersion, turnover, breadth, trend, rank.
+def sector_daily(enriched: DataFrame) -> DataFrame:
+    """Per ``(trade_date, sector)`` aggregates of the sector mart (everything but the windows).
 
     The aggregation is algebraic (partial aggregates combine map-side), so a
-    sector holding most of the market costs no more than a small one. The two
-    windows run over the aggregate, which has one row per day and sector.
+    sector holding most of the market costs no more than a small one.
     """
     r = F.col("daily_return")
-    daily = enriched.groupBy("trade_date", "sector").agg(
+    return enriched.groupBy("trade_date", "sector").agg(
         F.count_distinct("symbol").alias("num_stocks"),
         F.avg(r).alias("sector_return"),
         F.stddev_samp(r).alias("sector_vol"),
@@ -63,7 +62,14 @@ def sector_performance(enriched: DataFrame) -> DataFrame:
         F.max(r).alias("best_stock_return"),
         F.min(r).alias("worst_stock_return"),
     )
-    trend = (Window.partitionBy("sector").orderBy("trade_date").rowsBetween(-4, 0))
+
+
+def sector_windows(daily: DataFrame) -> DataFrame:
+    """Add the five-day trend, breadth and daily rank to :func:`sector_daily` rows.
+
+    Both windows run over the aggregate, which has one row per day and sector.
+    """
+    trend = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(-4, 0)
     by_day = Window.partitionBy("trade_date").orderBy(F.desc_nulls_last("sector_return"))
     return daily.select(
         "trade_date", "sector", "num_stocks", "sector_return", "sector_vol",
@@ -75,6 +81,11 @@ def sector_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
+def sector_performance(enriched: DataFrame) -> DataFrame:
+    """One row per ``(trade_date, sector)``: return, dispersion, turnover, breadth, trend, rank."""
+    return sector_windows(sector_daily(enriched))
+
+
 def sector_leaderboard(perf: DataFrame) -> DataFrame:
     """Each day's sectors from best to worst return, newest day first."""
     return (perf.select("trade_date", "sector", "sector_return", "breadth_pct", "daily_rank")

@@ -534,6 +534,7 @@ SELECT CAST(d AS DATE) AS cal_date,
 FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS t(d)"""
 
 MART_ASSERTIONS_SQL = _with(STAGED_CTES, """
+SELECT *, failing_rows = 0 AS passed FROM (
 SELECT 'history' AS model, 'not_null_symbol' AS check_name,
        count(*) FILTER (WHERE symbol IS NULL) AS failing_rows FROM features
 UNION ALL SELECT 'history', 'not_null_trade_date', count(*) FILTER (WHERE trade_date IS NULL)
@@ -548,9 +549,62 @@ UNION ALL SELECT 'staging', 'not_null_volume', count(*) FILTER (WHERE volume IS
 UNION ALL SELECT 'staging', 'close_price_non_negative', count(*) FILTER (WHERE close_price < 0)
 FROM staged
 UNION ALL SELECT 'staging', 'high_not_below_low', count(*) FILTER (WHERE high_price < low_price)
-FROM staged""")
+FROM staged)""")
 
-# Keyed by the report name in :mod:`tickwork.plans.reports`.
+LOOKBACK_SCAN_SQL = _with(BARS_CTES, """
+SELECT landing_date, symbol, date, open, high, low, close, volume, ingested_at, source
+FROM current_rows
+WHERE landing_date BETWEEN (SELECT max(landing_date) FROM raw_bars) - INTERVAL 1 DAY
+                       AND (SELECT max(landing_date) FROM raw_bars)""")
+
+RAW_ZONE_COMPACTION_SQL = RAW_LANDING_SQL
+
+BACKFILL_RESUME_SQL = """
+WITH bounds AS (
+  SELECT (SELECT min(logical_date) FROM pipeline_runs) AS lo,
+         (SELECT max(landing_date) FROM raw_bars) AS hi
+),
+days AS (
+  SELECT CAST(d AS DATE) AS run_date
+  FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS t(d)
+  WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM holidays)
+),
+latest AS (
+  SELECT logical_date, state, run_id FROM pipeline_runs
+  QUALIFY row_number() OVER (PARTITION BY logical_date
+                             ORDER BY started_at DESC, run_id DESC) = 1
+)
+SELECT d.run_date, l.state AS last_state, l.run_id AS last_run_id
+FROM days d LEFT JOIN latest l ON l.logical_date = d.run_date
+WHERE l.state IS NULL OR l.state <> 'success'"""
+
+ROW_COUNT_GATES_SQL = _with(BARS_CTES + "," + _features_cte("features", 1) + "," + EXPECTED_CTES,
+                            """
+, summary AS (
+  SELECT run_date, count(*) FILTER (WHERE landed) AS ingested FROM coverage
+  WHERE expected GROUP BY run_date
+),
+rejected AS (
+  SELECT coalesce(trade_date, landing_date) AS run_date, count(*) AS n FROM quarantine
+  GROUP BY 1
+),
+written AS (SELECT trade_date AS run_date, count(*) AS n FROM features GROUP BY 1),
+gates AS (
+  SELECT r.run_date, coalesce(s.ingested, 0) AS landed_symbols,
+         coalesce(j.n, 0) AS rejected, coalesce(w.n, 0) AS written
+  FROM run_dates r LEFT JOIN summary s USING (run_date) LEFT JOIN rejected j USING (run_date)
+  LEFT JOIN written w USING (run_date)
+)
+SELECT *, CASE WHEN landed_symbols = 0 THEN 'no_symbols' WHEN written = 0 THEN 'no_rows'
+               ELSE 'ok' END AS gate
+FROM gates""")
+
+MART_BUILD_SQL = _with(SECTOR_CTES, """
+SELECT 'staged_bars' AS model, count(*) AS rows FROM staged
+UNION ALL SELECT 'rolling_metrics', count(*) FROM mart
+UNION ALL SELECT 'sector_performance', count(*) FROM sector_perf""")
+
+# Keyed by the query name in :mod:`tickwork.plans.reports` and :mod:`tickwork.plans.runs`.
 REPORT_SQL = {
     "raw_landing": RAW_LANDING_SQL,
     "clean_bars": CLEAN_BARS_SQL,
@@ -603,4 +657,9 @@ REPORT_SQL = {
     "history_gaps": HISTORY_GAPS_SQL,
     "trading_calendar": TRADING_CALENDAR_SQL,
     "mart_assertions": MART_ASSERTIONS_SQL,
+    "lookback_scan": LOOKBACK_SCAN_SQL,
+    "raw_zone_compaction": RAW_ZONE_COMPACTION_SQL,
+    "backfill_resume": BACKFILL_RESUME_SQL,
+    "row_count_gates": ROW_COUNT_GATES_SQL,
+    "mart_build": MART_BUILD_SQL,
 }
