@@ -330,6 +330,28 @@ def runs_to_redo(runs: DataFrame, holidays: DataFrame, raw: DataFrame) -> DataFr
             .select("run_date", "last_state", "last_run_id"))
 
 
+RUN_LOG_SCHEMA = ("run_id string, logical_date date, run_type string, state string, "
+                  "started_at timestamp, ended_at timestamp")
+
+
+def record_runs(spark: SparkSession, warehouse: Warehouse, dates: list[dt.date], run_id: str,
+                state: str, started: dt.datetime, ended: dt.datetime | None) -> None:
+    """Append one run record per date to the warehouse run log."""
+    rows = [(f"{run_id}__{d.isoformat()}", d, "manual", state, run_clock(started),
+             run_clock(ended) if ended else None) for d in dates]
+    if rows:
+        spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(
+            warehouse.run_log)
+
+
+def all_runs(spark: SparkSession, runs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The given run log plus the runs recorded in the warehouse."""
+    from tickwork.schemas import PIPELINE_RUNS
+    recorded = storage.read_store(spark, warehouse.run_log, PIPELINE_RUNS)
+    return runs.select(*PIPELINE_RUNS.fieldNames()).unionByName(
+        recorded.select(*PIPELINE_RUNS.fieldNames()))
+
+
 def resume_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, runs: DataFrame,
                     holidays: DataFrame, run_id: str, warehouse: Warehouse,
                     clock: dt.datetime | None = None) -> DataFrame:
@@ -337,20 +359,26 @@ def resume_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, runs:
 
     The dates to redo are grouped into runs of consecutive weekdays; each is
     transformed and loaded as one range, so succeeded dates between them are
-    left untouched. Returns the dates redone (empty when nothing was due).
+    left untouched. Each redone date is recorded as a successful run in the
+    warehouse run log, so a resume right after a successful one finds
+    nothing. Returns the dates redone.
     """
-    todo = runs_to_redo(runs, holidays, raw)
+    started = run_clock(clock)
+    todo = runs_to_redo(all_runs(spark, runs, warehouse), holidays, raw)
     dates = [r[0] for r in todo.select("run_date").collect()]
     done = []
     for lo, hi in date_islands(dates):
+        island = [d for d in dates if lo <= d <= hi]
         try:
             processed, _ = transform_range(spark, raw, lo, hi, warehouse, clock)
+            history_load(spark, processed, lo, hi, run_id, warehouse)
         except GateFailed:
+            record_runs(spark, warehouse, island, run_id, "failed", started, run_clock())
             continue
-        history_load(spark, processed, lo, hi, run_id, warehouse)
-        done.extend(d for d in dates if lo <= d <= hi)
+        done.extend(island)
     if done:
         build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+        record_runs(spark, warehouse, done, run_id, "success", started, run_clock())
     return spark.createDataFrame([(d,) for d in done], "run_date date")
 
 

@@ -53,6 +53,11 @@ class Warehouse:
     def dimension(self) -> str:
         return self._at("dimension/symbol_meta")
 
+    @property
+    def run_log(self) -> str:
+        """Runs this library performed (appended; a log keeps every attempt)."""
+        return self._at("run_log")
+
     @property
     def rolling_mart(self) -> str:
         return self._at("marts/rolling_metrics")
