@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +137,27 @@ def _observed(seen: Observation, df: DataFrame, partition_col: str) -> dict:
 
 def stored_values(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
                   start: dt.date, end: dt.date) -> list[dt.date]:
-    """Partition values already stored in ``[start, end]`` (read from the folder names)."""
-    rows = (read_store(spark, path, schema)
-            .where(F.col(partition_col).between(F.lit(start), F.lit(end)))
-            .select(partition_col).distinct().collect())
-    return sorted(r[0] for r in rows)
+    """Partition values in ``[start, end]`` that hold data files, from the file listing.
+
+    Listing the files is a metadata operation; no rows are read. An emptied
+    partition holds no data file and is not reported.
+    """
+    try:
+        files = spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return []
+        raise
+    found = set()
+    marker = f"/{partition_col}="
+    for name in files:
+        if marker not in name:
+            continue
+        text = unquote(name.split(marker, 1)[1].split("/", 1)[0])
+        try:
+            value = dt.date.fromisoformat(text)
+        except ValueError:
+            continue
+        if start <= value <= end:
+            found.add(value)
+    return sorted(found)
