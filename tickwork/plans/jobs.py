@@ -155,9 +155,19 @@ class RunCounts:
 
 
 def _classified(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Classified rows a run over ``[start, end]`` needs, checkpointed once."""
+    """Classified rows a run over ``[start, end]`` needs, checkpointed once.
+
+    A range that covers every delivered date and landing needs the whole
+    table, so it skips the slice joins and classifies the table directly.
+    """
     checkpoint_root(raw.sparkSession)
-    return bars.classified_slice(raw, start, end, 1).checkpoint(eager=True)
+    lo_date, hi_date, lo_land, hi_land = raw.agg(
+        F.min("date"), F.max("date"), F.min("landing_date"), F.max("landing_date")).first()
+    covers_all = (lo_date is not None and start <= min(lo_date, lo_land)
+                  and end >= max(hi_date, hi_land))
+    classified = (bars.classified_rows(raw) if covers_all
+                  else bars.classified_slice(raw, start, end, 1))
+    return classified.checkpoint(eager=True)
 
 
 def _processed_rows(classified: DataFrame, start: dt.date, end: dt.date,
@@ -178,7 +188,8 @@ def transform_range(spark: SparkSession, raw: DataFrame, start: dt.date, end: dt
     """Quarantine bad rows landed in the range and write processed bars of its dates.
 
     Fails before replacing anything when the range has no processed rows.
-    Returns the processed rows (read back) and the run's counts. A caller
+    Returns the processed rows (recomputed from the checkpointed bars, the
+    same rows that were stored) and the run's counts. A caller
     that already classified the range passes ``classified`` to reuse it.
     """
     apply_defaults(spark)
@@ -193,9 +204,15 @@ def transform_range(spark: SparkSession, raw: DataFrame, start: dt.date, end: dt
         start, end, sort_cols=["symbol"])
     counts.written = storage.replace_partitions(
         processed, warehouse.processed, "trade_date", start, end, sort_cols=["symbol"])
+    return processed.select(*schemas.PROCESSED_COLUMNS), counts
+
+
+def read_processed(spark: SparkSession, warehouse: Warehouse, start: dt.date,
+                   end: dt.date) -> DataFrame:
+    """Stored processed bars of ``[start, end]``."""
     stored = storage.read_store(spark, warehouse.processed, PROCESSED_SCHEMA)
     return (stored.where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-            .select(*schemas.PROCESSED_COLUMNS), counts)
+            .select(*schemas.PROCESSED_COLUMNS))
 
 
 def daily_transform(spark: SparkSession, raw: DataFrame, run_date: dt.date,

@@ -49,14 +49,21 @@ def daily_transform(spark: SparkSession, root: str, run_date: dt.date | None = N
     raw = tables.raw_bars(spark, root)
     if run_date is None:
         run_date = inputs.landing_bounds(raw)[1]
-    processed, _ = jobs.daily_transform(spark, raw, run_date, new_warehouse(spark))
-    return processed
+    warehouse = new_warehouse(spark)
+    jobs.daily_transform(spark, raw, run_date, warehouse)
+    return jobs.read_processed(spark, warehouse, run_date, run_date)
+
+
+def _full_span(raw: DataFrame) -> tuple[dt.date, dt.date]:
+    """From the first delivered bar date to the newest landing date."""
+    row = raw.agg(F.min("date"), F.max("date"), F.max("landing_date")).first()
+    return row[0], max(row[1], row[2])
 
 
 def history_load(spark: SparkSession, root: str) -> DataFrame:
     """Process and load every delivered trade date into a new history table."""
     raw = tables.raw_bars(spark, root)
-    start, end = inputs.trade_date_bounds(raw)
+    start, end = _full_span(raw)
     warehouse = new_warehouse(spark)
     processed, _ = jobs.transform_range(spark, raw, start, end, warehouse)
     loaded, _ = jobs.history_load(spark, processed, start, end, _run_id("backfill", end),
@@ -67,7 +74,7 @@ def history_load(spark: SparkSession, root: str) -> DataFrame:
 def range_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily flow over every delivered trade date in one job."""
     raw = tables.raw_bars(spark, root)
-    start, end = inputs.trade_date_bounds(raw)
+    start, end = _full_span(raw)
     return jobs.range_backfill(spark, raw, tables.symbol_meta(spark, root), start, end,
                                _run_id("backfill", end), new_warehouse(spark))
 

@@ -82,7 +82,13 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def ensure_store(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
-    """Create an empty partitioned store at ``path`` if none exists (appends zero rows)."""
+    """Create an empty partitioned store at ``path`` if none exists."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
     (spark.createDataFrame([], schema).write.mode("append")
      .partitionBy(partition_col).parquet(path))
 
@@ -105,19 +111,26 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     seen = Observation()
     # Observe after the range exchange: the exchange samples its input in a
     # separate job, which would otherwise be counted too.
-    out = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # An explicit partition count keeps the write spread over the session's
+    # shuffle parallelism; adaptive execution would otherwise coalesce a small
+    # input into one task that writes every date folder in turn.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
            .observe(seen, F.count(F.lit(1)).alias("rows"),
                     F.collect_set(partition_col).alias("values")))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     metrics = _observed(seen, df, partition_col)
     present = set(metrics["values"] or [])
-    stale: set = set()
     spark = df.sparkSession
-    if start is not None and end is not None:
-        stale |= set(stored_values(spark, path, df.schema, partition_col, start, end)) - present
-    if owned:
-        stale |= set(owned) - present
+    stale: set = set()
+    if (start is not None and end is not None) or owned:
+        lo = min([v for v in (start, *(owned or [])) if v is not None])
+        hi = max([v for v in (end, *(owned or [])) if v is not None])
+        stored = set(stored_values(spark, path, df.schema, partition_col, lo, hi))
+        in_range = {v for v in stored if start is not None and end is not None
+                    and start <= v <= end}
+        stale = (in_range | (stored & set(owned or []))) - present
     if stale:
         data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
         for value in sorted(stale):
@@ -142,12 +155,19 @@ def stored_values(spark: SparkSession, path: str, schema: T.StructType, partitio
     Listing the files is a metadata operation; no rows are read. An emptied
     partition holds no data file and is not reported.
     """
+    # A store has at most one folder per calendar day, so list it on the driver
+    # rather than with a distributed listing job.
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "1000000")
     try:
         files = spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return []
         raise
+    finally:
+        spark.conf.set(key, previous)
     found = set()
     marker = f"/{partition_col}="
     for name in files:
