@@ -170,18 +170,18 @@ def resolved_rows(current: DataFrame) -> DataFrame:
 
 
 def reasons_column() -> Column:
-    """Array of every quarantine reason that applies to a resolved row."""
+    """Array of every quarantine reason that applies to a resolved row, in ``REASONS`` order."""
     c = F.col
-    checks = [
-        F.when(c("trade_date").isNull(), F.lit("null_date")),
-        F.when(c("versions") > 1, F.lit("duplicate_key")),
-        F.when(c("close").isNull(), F.lit("null_close")),
-        F.when(c("volume").isNull(), F.lit("null_volume")),
-        F.when(c("high").isNull() | c("low").isNull(), F.lit("null_range")),
-        F.when(c("high") < c("low"), F.lit("inverted_range")),
-        F.when(c("close") <= 0, F.lit("non_positive_close")),
-    ]
-    return F.array_compact(F.array(*checks))
+    applies = {
+        "null_date": c("trade_date").isNull(),
+        "duplicate_key": c("versions") > 1,
+        "null_close": c("close").isNull(),
+        "null_volume": c("volume").isNull(),
+        "null_range": c("high").isNull() | c("low").isNull(),
+        "inverted_range": c("high") < c("low"),
+        "non_positive_close": c("close") <= 0,
+    }
+    return F.array_compact(F.array(*[F.when(applies[r], F.lit(r)) for r in REASONS]))
 
 
 def classified_rows(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Joins against small dimension tables, broadcast only behind a size check.
+
+The explicit check is for stored dimension tables, where reading ``n + 1``
+rows stops early. A derived frame (an aggregate, say) is left to adaptive
+execution, which measures the real shuffle output and switches to a
+broadcast join only when that side turns out small.
+"""
 
 from __future__ import annotations
 

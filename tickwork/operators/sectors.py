@@ -103,8 +103,11 @@ def sector_rank_changes(perf: DataFrame) -> DataFrame:
 def relative_strength(enriched: DataFrame, perf: DataFrame) -> DataFrame:
     """Each enriched bar's return against its sector's mean return that day.
 
-    The sector aggregate has one row per day and sector; joining it back is a
-    shuffle join on ``(trade_date, sector)`` with null-safe sector equality.
+    The sector aggregate has one row per day and sector. It is a derived
+    frame, so its size is checked by adaptive execution from the real shuffle
+    output (no extra pass): small, it is broadcast at run time; large, the
+    join stays a shuffle join. Sectors match null-safely, so the NULL sector
+    joins its own aggregate.
     """
     agg = perf.select(F.col("trade_date").alias("_d"), F.col("sector").alias("_s"),
                       "sector_return")

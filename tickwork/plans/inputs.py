@@ -22,12 +22,6 @@ def landing_bounds(raw: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-def trade_date_bounds(raw: DataFrame) -> tuple[dt.date, dt.date]:
-    """Least and greatest delivered bar date."""
-    row = raw.agg(F.min("date"), F.max("date")).first()
-    return row[0], row[1]
-
-
 def universe_bounds(lists: DataFrame) -> tuple[dt.date, dt.date]:
     """First list version's start through the end of the year of the newest version."""
     row = lists.agg(F.min("valid_from"), F.max("valid_from")).first()

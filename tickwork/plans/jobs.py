@@ -151,7 +151,6 @@ class RunCounts:
 
     rejected: int = 0
     written: int = 0
-    loaded: int = 0
 
 
 def _classified(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
