@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is shipped whole to every task. Symbol and
 # calendar dimensions are far below it; beyond it the join falls back to a
 # shuffle join that adaptive execution may still convert at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
