@@ -604,6 +604,22 @@ SELECT 'staged_bars' AS model, count(*) AS rows FROM staged
 UNION ALL SELECT 'rolling_metrics', count(*) FROM mart
 UNION ALL SELECT 'sector_performance', count(*) FROM sector_perf""")
 
+BETA_20D_SQL = _with(STAGED_CTES, """
+, market AS (SELECT trade_date, avg(daily_return) AS market_return FROM staged GROUP BY 1),
+paired AS (
+  SELECT s.symbol, s.trade_date, s.daily_return, m.market_return,
+         CASE WHEN s.daily_return IS NOT NULL AND m.market_return IS NOT NULL
+              THEN s.daily_return END AS r,
+         CASE WHEN s.daily_return IS NOT NULL AND m.market_return IS NOT NULL
+              THEN m.market_return END AS mk
+  FROM staged s LEFT JOIN market m USING (trade_date)
+)
+SELECT symbol, trade_date, daily_return, market_return,
+       CASE WHEN var_samp(mk) OVER w > 0 THEN covar_samp(r, mk) OVER w / var_samp(mk) OVER w END
+         AS beta_20d
+FROM paired
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)""")
+
 # Keyed by the query name in :mod:`tickwork.plans.reports` and :mod:`tickwork.plans.runs`.
 REPORT_SQL = {
     "raw_landing": RAW_LANDING_SQL,
@@ -662,4 +678,5 @@ REPORT_SQL = {
     "backfill_resume": BACKFILL_RESUME_SQL,
     "row_count_gates": ROW_COUNT_GATES_SQL,
     "mart_build": MART_BUILD_SQL,
+    "beta_20d": BETA_20D_SQL,
 }

@@ -269,6 +269,11 @@ def gap_events(spark: SparkSession, root: str, g: float = 5.0) -> DataFrame:
     return analytics.gap_events(inputs.staged(spark, root), g)
 
 
+def beta_20d(spark: SparkSession, root: str) -> DataFrame:
+    """20-row beta of each symbol to the equal-weight market return."""
+    return analytics.beta_20d(inputs.staged(spark, root))
+
+
 def return_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate cross-sectional return quantiles per day."""
     return analytics.return_quantiles_daily(inputs.staged(spark, root))
