@@ -241,6 +241,13 @@ def history_load(spark: SparkSession, processed: DataFrame, start: dt.date, end:
     return read_history(spark, warehouse, start, end), loaded
 
 
+def register_history_table(spark: SparkSession, warehouse: Warehouse,
+                           name: str = "history") -> None:
+    """Declare the typed history table over its folder in the session catalog."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.HISTORY_DDL}) USING parquet "
+              f"PARTITIONED BY (trade_date) LOCATION '{warehouse.history}'")
+
+
 def read_history(spark: SparkSession, warehouse: Warehouse, start: dt.date | None = None,
                  end: dt.date | None = None) -> DataFrame:
     hist = storage.read_store(spark, warehouse.history, HISTORY_SCHEMA)
