@@ -158,3 +158,41 @@ def test_resume_redoes_failed_dates_once(spark, tmp_path):
 def test_date_islands_bridge_weekends_only():
     assert jobs.date_islands([D(2024, 3, 8), D(2024, 3, 11), D(2024, 3, 13)]) == [
         (D(2024, 3, 8), D(2024, 3, 11)), (D(2024, 3, 13), D(2024, 3, 13))]
+
+
+def test_merge_corrections_brings_history_up_to_date(spark, tmp_path):
+    rows = _rows()
+    revised = raw_row("AAA", DAYS[1], 100.0, 110.0, 95.0, 108.0, 2000.0, landing=DAYS[1],
+                      stamp="2024-03-09T09:00:00")  # made-up correction after the cutoff
+    cutoff = dt.datetime(2024, 3, 8, 23, 0, tzinfo=dt.timezone.utc)
+    meta = spark.createDataFrame([("AAA", "Tech", "large_cap")], schemas.SYMBOL_META)
+    wh = _wh(tmp_path, "wh")
+    jobs.range_backfill(spark, raw_frame(spark, rows), meta, DAYS[0], DAYS[-1], "run-1", wh,
+                        CLOCK)
+    everything = raw_frame(spark, rows + [revised])
+    changes = jobs.merge_corrections(spark, everything, meta, cutoff, "fix-1", wh, CLOCK)
+    assert {(r["symbol"], r["trade_date"]) for r in changes.collect()} == {
+        ("AAA", DAYS[1]), ("AAA", DAYS[2])}
+    from tickwork.operators import bars
+    cols = [c for c in schemas.FEATURE_COLUMNS]
+    expected = sorted(map(tuple, bars.features_from_raw(everything).select(*cols).collect()),
+                      key=repr)
+    stored = sorted(map(tuple, jobs.read_history(spark, wh).select(*cols).collect()), key=repr)
+    assert stored == expected
+
+
+def test_daily_run_stops_at_the_gate_when_nothing_landed(spark, tmp_path):
+    raw = raw_frame(spark, _rows())
+    lists = spark.createDataFrame([(1, "shard-a", D(2024, 1, 1), "AAA, BBB, CCC")],
+                                  schemas.UNIVERSE_LISTS)
+    meta = spark.createDataFrame([("AAA", "Tech", "large_cap")], schemas.SYMBOL_META)
+    holidays = spark.createDataFrame([(D(2024, 3, 11), "Made-up holiday")], schemas.HOLIDAYS)
+    wh = _wh(tmp_path, "wh")
+    quiet = jobs.daily_run(spark, raw, lists, meta, holidays, D(2024, 3, 11), "run-q", wh,
+                           CLOCK).first()
+    assert (quiet["is_trading_day"], quiet["ingested"], quiet["failed"]) == (False, 0, 3)
+    assert (quiet["gate"], quiet["loaded"]) == ("no_symbols", 0)
+    busy = jobs.daily_run(spark, raw, lists, meta, holidays, DAYS[1], "run-b", wh,
+                          CLOCK).first()
+    assert (busy["ingested"], busy["written"], busy["gate"], busy["loaded"]) == (3, 3, "ok", 3)
+    assert busy["rejected"] == 1
