@@ -196,3 +196,27 @@ def test_daily_run_stops_at_the_gate_when_nothing_landed(spark, tmp_path):
                           CLOCK).first()
     assert (busy["ingested"], busy["written"], busy["gate"], busy["loaded"]) == (3, 3, "ok", 3)
     assert busy["rejected"] == 1
+
+
+def test_unreadable_file_becomes_a_no_rows_issue(spark, tmp_path):
+    from tickwork.operators import quality
+    zone = str(tmp_path / "zone")
+    jobs.land_raw_files(raw_frame(spark, _rows()[:3]), zone)
+    bad_dir = tmp_path / "zone" / "landing_date=2024-03-04" / "symbol=DDD"
+    bad_dir.mkdir(parents=True)
+    (bad_dir / "part-0.parquet").write_bytes(b"made-up corrupt bytes, not parquet")
+    raw = jobs.read_raw_zone(spark, zone, skip_unreadable=True)
+    expected = spark.createDataFrame([(DAYS[0], "AAA"), (DAYS[0], "DDD")],
+                                     "run_date date, symbol string")
+    issues = {(r["symbol"], r["issue"]) for r in quality.raw_audit(expected, raw).collect()}
+    assert issues == {("DDD", "no_rows")}
+
+
+def test_views_answer_sql(spark, tmp_path):
+    from tickwork.operators import bars
+    history = bars.features_from_raw(raw_frame(spark, _rows()))
+    meta = spark.createDataFrame([("AAA", "Tech", "large_cap")], schemas.SYMBOL_META)
+    jobs.register_views(spark, history, meta)
+    n = spark.sql("SELECT count(*) FROM rolling_metrics WHERE symbol = 'AAA'").first()[0]
+    assert n == 4  # AAA on the 8th has two differing rows, so it is quarantined
+    assert spark.sql("SELECT count(*) FROM sector_performance").first()[0] > 0

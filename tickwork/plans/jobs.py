@@ -92,11 +92,33 @@ def land_raw_files(rows: DataFrame, zone: str) -> None:
      .partitionBy("landing_date", "symbol").parquet(zone))
 
 
-def read_raw_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """Read a landing zone (either layout) back with the raw schema."""
+def read_raw_zone(spark: SparkSession, zone: str, skip_unreadable: bool = False) -> DataFrame:
+    """Read a landing zone (either layout) back with the raw schema.
+
+    With ``skip_unreadable`` a corrupt file is skipped instead of failing the
+    read, as the audit does: its symbol then shows up as ``no_rows`` for that
+    landing date rather than stopping the run.
+    """
+    if skip_unreadable:
+        reader = (spark.read.schema(schemas.RAW_BARS).option("basePath", zone)
+                  .option("ignoreCorruptFiles", True))
+        return reader.parquet(zone).select(*schemas.RAW_COLUMNS)
     return storage.read_store(spark, zone, schemas.RAW_BARS).select(*schemas.RAW_COLUMNS)
 
 
+def register_views(spark: SparkSession, history: DataFrame, meta: DataFrame) -> None:
+    """Expose staging and both marts as temporary SQL views over ``history``.
+
+    Views are plain logical plans: SQL over them is optimised together with
+    the views' own filters and projections, like any DataFrame.
+    """
+    staged = rolling.staged_bars(history)
+    staged.createOrReplaceTempView("staged_bars")
+    rolling.rolling_metrics(staged).createOrReplaceTempView("rolling_metrics")
+    sectors.sector_performance(sectors.sector_enrichment(staged, meta)).createOrReplaceTempView(
+        "sector_performance")
+
+
 def raw_landing(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the current landing zone in the one-file-per-write layout and read it back."""
     land_raw_files(bars.current_rows(raw), warehouse.raw_zone)
