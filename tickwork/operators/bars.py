@@ -25,6 +25,8 @@ size of the universe.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,40 +82,48 @@ def run_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataF
     return direct.unionByName(other)
 
 
-def slice_for_sets(raw: DataFrame, dates: DataFrame | None = None,
-                   landings: DataFrame | None = None, max_gap_days: int = 1) -> DataFrame:
+def slice_for_sets(raw: DataFrame, dates: list | None = None, landings: list | None = None,
+                   max_gap_days: int = 1) -> DataFrame:
     """Like :func:`run_slice` for arbitrary sets of trade dates and landing dates.
 
-    ``dates`` (column ``date``) selects bars whose features are needed, with
-    ``max_gap_days`` of lookback; ``landings`` (column ``landing_date``) selects
-    landings whose rows must be classified exactly. Both sets are bounded by
-    the calendar, so they are joined by broadcast. Rows may appear in more than
-    one part; classification counts distinct rows only.
+    ``dates`` selects bars whose features are needed, with ``max_gap_days`` of
+    lookback; ``landings`` selects landings whose rows must be classified
+    exactly. Both are lists of dates bounded by the calendar, so they are
+    applied as literal ``IN`` filters that reach the Parquet scan (partition
+    pruning and row-group skipping). Rows may appear in more than one part;
+    classification counts distinct rows only.
     """
     parts = []
-    if dates is not None:
-        wanted = dates.select("date").distinct()
-        for back in range(1, max_gap_days + 1):
-            wanted = wanted.unionByName(dates.select(F.date_sub("date", back).alias("date")))
-        parts.append(raw.join(F.broadcast(wanted.distinct()), "date", "left_semi"))
-    if landings is not None:
-        lands = F.broadcast(landings.select("landing_date").distinct())
-        in_lands = raw.join(lands, "landing_date", "left_semi")
+    if dates:
+        wanted = sorted({d - dt.timedelta(days=back) for d in dates
+                         for back in range(0, max_gap_days + 1)})
+        parts.append(raw.where(F.col("date").isin(wanted)))
+    if landings:
+        in_lands = raw.where(F.col("landing_date").isin(sorted(set(landings))))
         parts.append(in_lands.where(F.col("date").isNull()))
         keys = in_lands.where(F.col("date").isNotNull()).select("symbol", "date").distinct()
-        parts.append(raw.join(keys, ["symbol", "date"], "left_semi"))
+        key_dates = sorted(r[0] for r in keys.select("date").distinct().collect())
+        if key_dates:
+            parts.append(raw.where(F.col("date").isin(key_dates))
+                         .join(keys, ["symbol", "date"], "left_semi"))
+    if not parts:
+        return raw.limit(0)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def current_deliveries_of(raw: DataFrame, rows: DataFrame) -> DataFrame:
+def current_deliveries_of(raw: DataFrame, rows: DataFrame,
+                          landings: list[dt.date] | None = None) -> DataFrame:
     """Like :func:`current_deliveries` for a subset ``rows`` of ``raw``.
 
     Which write of a file is current is decided over the whole of ``raw``.
+    When the landing dates of ``rows`` are known (``landings``), only those
+    landings are read to find the latest writes.
     """
-    current = (rows.join(latest_writes(raw), ["landing_date", "symbol"])
+    source = raw if landings is None else raw.where(F.col("landing_date").isin(landings))
+    current = (rows.join(latest_writes(source), ["landing_date", "symbol"])
                .where(utc_instant("ingested_at") == F.col("_latest"))
                .drop("_latest"))
     return deliveries(current)
@@ -196,7 +206,11 @@ def classified_rows(raw: DataFrame) -> DataFrame:
 def classified_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataFrame:
     """Classified rows of :func:`run_slice`: exact for bars dated in the range (with
     their lookback) and for every row landed in the range."""
-    current = current_deliveries_of(raw, run_slice(raw, start, end, max_gap_days))
+    rows = run_slice(raw, start, end, max_gap_days)
+    # The slice spans few landing dates (bounded by the calendar); reading only
+    # those to find each file's latest write prunes the rest of the zone.
+    landings = sorted(r[0] for r in rows.select("landing_date").distinct().collect())
+    current = current_deliveries_of(raw, rows, landings)
     return resolved_rows(current).withColumn("reasons", reasons_column())
 
 

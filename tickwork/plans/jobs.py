@@ -178,14 +178,16 @@ class RunCounts:
 def _classified(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Classified rows a run over ``[start, end]`` needs, checkpointed once.
 
-    A range that covers every delivered date and landing needs the whole
+    A long range that covers every delivered date and landing needs the whole
     table, so it skips the slice joins and classifies the table directly.
     """
     checkpoint_root(raw.sparkSession)
-    lo_date, hi_date, lo_land, hi_land = raw.agg(
-        F.min("date"), F.max("date"), F.min("landing_date"), F.max("landing_date")).first()
-    covers_all = (lo_date is not None and start <= min(lo_date, lo_land)
-                  and end >= max(hi_date, hi_land))
+    covers_all = False
+    if (end - start).days > 31:
+        lo_date, hi_date, lo_land, hi_land = raw.agg(
+            F.min("date"), F.max("date"), F.min("landing_date"), F.max("landing_date")).first()
+        covers_all = (lo_date is not None and start <= min(lo_date, lo_land)
+                      and end >= max(hi_date, hi_land))
     classified = (bars.classified_rows(raw) if covers_all
                   else bars.classified_slice(raw, start, end, 1))
     return classified.checkpoint(eager=True)
