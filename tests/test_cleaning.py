@@ -95,3 +95,11 @@ def test_clean_plus_quarantined_cover_every_bar(spark, odd_root):
     assert clean.join(bad, ["symbol", "trade_date"]).count() == 0
     assert clean.unionByName(bad).distinct().count() == keys.count()
     classified.unpersist()
+
+
+def test_nan_cells_are_quarantined_like_nulls(spark):
+    rows = [raw_row("NNN", DAY, 10.0, 12.0, 9.0, float("nan"), 500.0),  # made-up NaN close
+            raw_row("MMM", DAY, 10.0, 12.0, 9.0, 11.0, float("nan"))]   # made-up NaN volume
+    bad = {r["symbol"]: r["reasons"] for r in
+           bars.quarantined_rows(raw_frame(spark, rows)).collect()}
+    assert bad == {"NNN": ["null_close"], "MMM": ["null_volume"]}

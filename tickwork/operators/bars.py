@@ -155,6 +155,11 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return expand_copies(current_deliveries(raw)).select(*schemas.RAW_COLUMNS)
 
 
+def _no_nan(name: str) -> Column:
+    """A NaN cell counts as missing (NULL), so it is quarantined like one."""
+    return F.when(~F.isnan(name), F.col(name))
+
+
 def resolved_rows(current: DataFrame) -> DataFrame:
     """Typed bar rows after bar resolution, each distinct row once, with ``versions``.
 
@@ -170,8 +175,9 @@ def resolved_rows(current: DataFrame) -> DataFrame:
     typed = kept.select(
         "symbol",
         F.col("date").alias("trade_date"),
-        "landing_date", "open", "high", "low", "close",
-        F.col("volume").try_cast("long").alias("volume"),
+        "landing_date",
+        *[_no_nan(name).alias(name) for name in ("open", "high", "low", "close")],
+        _no_nan("volume").try_cast("long").alias("volume"),
         "ingested_at", "ingested_ts",
     ).dropDuplicates()
     versions = F.count(F.lit(1)).over(Window.partitionBy("symbol", "trade_date"))

@@ -24,8 +24,13 @@ kept AS (
   QUALIFY date IS NULL OR landing_date = max(landing_date) OVER (PARTITION BY symbol, date)
 ),
 resolved AS (
-  SELECT DISTINCT symbol, date AS trade_date, landing_date, open, high, low, close,
-         CAST(trunc(volume) AS BIGINT) AS volume, ingested_at, ingested_ts
+  SELECT DISTINCT symbol, date AS trade_date, landing_date,
+         CASE WHEN NOT isnan(open) THEN open END AS open,
+         CASE WHEN NOT isnan(high) THEN high END AS high,
+         CASE WHEN NOT isnan(low) THEN low END AS low,
+         CASE WHEN NOT isnan(close) THEN close END AS close,
+         CAST(trunc(CASE WHEN NOT isnan(volume) THEN volume END) AS BIGINT) AS volume,
+         ingested_at, ingested_ts
   FROM kept
 ),
 versioned AS (
