@@ -49,11 +49,17 @@ def sector_daily(enriched: DataFrame) -> DataFrame:
     """Per ``(trade_date, sector)`` aggregates of the sector mart (everything but the windows).
 
     The aggregation is algebraic (partial aggregates combine map-side), so a
-    sector holding most of the market costs no more than a small one.
+    sector holding most of the market costs no more than a small one. The
+    distinct-symbol count marks each symbol's first row of a day and sector
+    with a window keyed by ``symbol`` (bars arrive hash-partitioned by symbol,
+    so this is a local sort, not a shuffle) and then counts the marks, which
+    keeps the whole aggregation to one partially aggregated exchange.
     """
     r = F.col("daily_return")
-    return enriched.groupBy("trade_date", "sector").agg(
-        F.count_distinct("symbol").alias("num_stocks"),
+    per_symbol = Window.partitionBy("trade_date", "sector", "symbol").orderBy("symbol")
+    marked = enriched.withColumn("_first", F.row_number().over(per_symbol) == 1)
+    return marked.groupBy("trade_date", "sector").agg(
+        F.count_if("_first").alias("num_stocks"),
         F.avg(r).alias("sector_return"),
         F.stddev_samp(r).alias("sector_vol"),
         F.sum("dollar_volume").alias("sector_dollar_volume"),
