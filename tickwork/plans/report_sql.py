@@ -508,8 +508,8 @@ QUARANTINE_SUMMARY_SQL = _with(BARS_CTES, """
 SELECT landing_date, reason, count(*) AS rows
 FROM (SELECT landing_date, unnest(reasons) AS reason FROM quarantine) GROUP BY ALL""")
 
-HISTORY_GAPS_SQL = _with(BARS_CTES, """
-, spans AS (
+GAPS_CTES = BARS_CTES + """,
+spans AS (
   SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM clean_bars GROUP BY symbol
 ),
 days AS (
@@ -517,13 +517,31 @@ days AS (
   FROM spans s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS t(d)
   WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM holidays)
     AND CAST(d AS DATE) > s.lo AND CAST(d AS DATE) < s.hi
-)
-SELECT d.symbol, d.missing_date,
-       EXISTS (SELECT 1 FROM quarantine q WHERE q.symbol = d.symbol
-               AND q.trade_date = d.missing_date) AS quarantined
-FROM days d
-WHERE NOT EXISTS (SELECT 1 FROM clean_bars c WHERE c.symbol = d.symbol
-                  AND c.trade_date = d.missing_date)""")
+),
+gaps AS (
+  SELECT d.symbol, d.missing_date,
+         EXISTS (SELECT 1 FROM quarantine q WHERE q.symbol = d.symbol
+                 AND q.trade_date = d.missing_date) AS quarantined
+  FROM days d
+  WHERE NOT EXISTS (SELECT 1 FROM clean_bars c WHERE c.symbol = d.symbol
+                    AND c.trade_date = d.missing_date)
+)"""
+
+HISTORY_GAPS_SQL = _with(GAPS_CTES, "SELECT * FROM gaps")
+
+SYMBOL_COVERAGE_SQL = _with(GAPS_CTES, """
+SELECT s.symbol, b.first_date, b.last_date, coalesce(b.bars, 0) AS bars,
+       coalesce(c.clean, 0) AS clean, coalesce(q.quarantined, 0) AS quarantined,
+       coalesce(g.missing_days, 0) AS missing_days
+FROM (SELECT DISTINCT symbol FROM raw_bars) s
+LEFT JOIN (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
+                  count(DISTINCT trade_date) AS bars
+           FROM classified WHERE trade_date IS NOT NULL GROUP BY symbol) b USING (symbol)
+LEFT JOIN (SELECT symbol, count(*) AS clean FROM clean_bars GROUP BY symbol) c USING (symbol)
+LEFT JOIN (SELECT symbol, count(*) AS quarantined FROM quarantine GROUP BY symbol) q
+       USING (symbol)
+LEFT JOIN (SELECT symbol, count(*) AS missing_days FROM gaps GROUP BY symbol) g
+       USING (symbol)""")
 
 TRADING_CALENDAR_SQL = """
 WITH bounds AS (
@@ -676,6 +694,7 @@ REPORT_SQL = {
     "repeated_bar_keys": REPEATED_BAR_KEYS_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "history_gaps": HISTORY_GAPS_SQL,
+    "symbol_coverage": SYMBOL_COVERAGE_SQL,
     "trading_calendar": TRADING_CALENDAR_SQL,
     "mart_assertions": MART_ASSERTIONS_SQL,
     "lookback_scan": LOOKBACK_SCAN_SQL,

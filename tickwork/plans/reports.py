@@ -120,21 +120,32 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_summary(bar_quarantine(spark, root))
 
 
+def _classified_keys(spark: SparkSession, root: str) -> DataFrame:
+    """One narrow projection of the classified bars that clean and quarantine views share.
+
+    Deriving both from the same projection keeps their plans identical below
+    the split, so the bar shuffles run once and are reused.
+    """
+    classified = bars.classified_rows(tables.raw_bars(spark, root))
+    return classified.select("symbol", "trade_date",
+                             (F.size("reasons") == 0).alias("_clean"))
+
+
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days missing inside each symbol's clean history."""
-    classified = bars.classified_rows(tables.raw_bars(spark, root))
-    return calendar.history_gaps(bars.clean_from_classified(classified),
+    keys = _classified_keys(spark, root)
+    return calendar.history_gaps(keys.where("_clean").drop("_clean"),
                                  tables.holidays(spark, root),
-                                 bars.quarantine_from_classified(classified))
+                                 keys.where(~F.col("_clean")).drop("_clean"))
 
 
 def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: life span, bars, clean and quarantined rows, missing days."""
     raw = tables.raw_bars(spark, root)
-    classified = bars.classified_rows(raw)
-    clean = bars.clean_from_classified(classified)
-    quarantine = bars.quarantine_from_classified(classified)
-    resolved = classified.where(F.col("trade_date").isNotNull())
+    keys = _classified_keys(spark, root)
+    clean = keys.where("_clean").drop("_clean")
+    quarantine = keys.where(~F.col("_clean")).drop("_clean")
+    resolved = keys.where(F.col("trade_date").isNotNull())
     gaps = calendar.history_gaps(clean, tables.holidays(spark, root), quarantine)
     return quality.symbol_coverage(raw, resolved, clean, quarantine, gaps)
 
