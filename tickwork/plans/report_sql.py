@@ -622,6 +622,33 @@ SELECT *, CASE WHEN landed_symbols = 0 THEN 'no_symbols' WHEN written = 0 THEN '
                ELSE 'ok' END AS gate
 FROM gates""")
 
+DAILY_RUN_SQL = _with(BARS_CTES + "," + _features_cte("features", 1) + "," + EXPECTED_CTES, """
+, day AS (SELECT max(landing_date) AS d FROM raw_bars),
+summary AS (
+  SELECT run_date, count(*) FILTER (WHERE landed) AS ingested,
+         count(*) FILTER (WHERE NOT landed) AS failed
+  FROM coverage WHERE expected GROUP BY run_date
+),
+issue_counts AS (
+  SELECT landing_date AS run_date, count(*) AS issues FROM audit WHERE issue <> 'no_rows'
+  GROUP BY 1
+),
+rejected AS (
+  SELECT count(*) AS n FROM quarantine, day WHERE coalesce(trade_date, landing_date) = day.d
+),
+written AS (SELECT count(*) AS n FROM features, day WHERE trade_date = day.d)
+SELECT day.d AS run_date,
+       NOT (isodow(day.d) >= 6 OR day.d IN (SELECT holiday_date FROM holidays))
+         AS is_trading_day,
+       coalesce(s.ingested, 0) AS ingested, coalesce(s.failed, 0) AS failed,
+       coalesce(i.issues, 0) AS issues, r.n AS rejected, w.n AS written,
+       CASE WHEN coalesce(s.ingested, 0) = 0 THEN 'no_symbols'
+            WHEN w.n = 0 THEN 'no_rows' ELSE 'ok' END AS gate,
+       CASE WHEN coalesce(s.ingested, 0) > 0 AND w.n > 0 THEN w.n ELSE 0 END AS loaded
+FROM day LEFT JOIN summary s ON s.run_date = day.d
+     LEFT JOIN issue_counts i ON i.run_date = day.d
+     CROSS JOIN rejected r CROSS JOIN written w""")
+
 MART_BUILD_SQL = _with(SECTOR_CTES, """
 SELECT 'staged_bars' AS model, count(*) AS rows FROM staged
 UNION ALL SELECT 'rolling_metrics', count(*) FROM mart
@@ -702,5 +729,6 @@ REPORT_SQL = {
     "backfill_resume": BACKFILL_RESUME_SQL,
     "row_count_gates": ROW_COUNT_GATES_SQL,
     "mart_build": MART_BUILD_SQL,
+    "daily_run": DAILY_RUN_SQL,
     "beta_20d": BETA_20D_SQL,
 }
