@@ -9,6 +9,8 @@ Each ``*_SQL`` constant is a complete query; shared layers are CTE blocks
 that are prefixed with ``WITH``.
 """
 
+import re
+
 # Current rows of the landing zone, resolved bars, their reasons, clean bars
 # and quarantine.
 BARS_CTES = """
@@ -649,6 +651,40 @@ FROM day LEFT JOIN summary s ON s.run_date = day.d
      LEFT JOIN issue_counts i ON i.run_date = day.d
      CROSS JOIN rejected r CROSS JOIN written w""")
 
+_BAR_CTE_NAMES = ["stamped", "current_rows", "kept", "resolved", "versioned", "classified",
+                  "clean_bars", "quarantine", "features"]
+
+
+def _prefixed(ctes: str, prefix: str, source: str) -> str:
+    """The bar CTE chain with every CTE renamed ``prefix + name`` and reading ``source``."""
+    text = ctes.replace("FROM raw_bars", f"FROM {source}", 1)
+    for name in _BAR_CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", prefix + name, text)
+    return text
+
+
+# Features as of the cutoff (rows ingested at or before it) against features over
+# all rows; the cutoff is midnight UTC ninety days before the newest landing.
+HISTORY_CORRECTION_MERGE_SQL = _with(
+    "cutoff AS (SELECT CAST((SELECT max(landing_date) FROM raw_bars) - INTERVAL 90 DAY"
+    " AS TIMESTAMP) AS ts),\n"
+    "old_raw AS (SELECT * FROM raw_bars WHERE TRY_CAST(ingested_at AS TIMESTAMP)"
+    " <= (SELECT ts FROM cutoff)),"
+    + _prefixed(FEATURES_CTES, "old_", "old_raw") + "," + FEATURES_CTES, """
+SELECT coalesce(n.symbol, o.symbol) AS symbol, coalesce(n.trade_date, o.trade_date) AS trade_date,
+       CASE WHEN o.symbol IS NULL THEN 'insert' WHEN n.symbol IS NULL THEN 'delete'
+            ELSE 'update' END AS change
+FROM old_features o FULL JOIN features n
+  ON o.symbol = n.symbol AND o.trade_date = n.trade_date
+WHERE o.symbol IS NULL OR n.symbol IS NULL
+   OR o.open IS DISTINCT FROM n.open OR o.high IS DISTINCT FROM n.high
+   OR o.low IS DISTINCT FROM n.low OR o.close IS DISTINCT FROM n.close
+   OR o.volume IS DISTINCT FROM n.volume OR o.prev_close IS DISTINCT FROM n.prev_close
+   OR o.daily_return IS DISTINCT FROM n.daily_return OR o.vwap IS DISTINCT FROM n.vwap
+   OR o.dollar_volume IS DISTINCT FROM n.dollar_volume
+   OR o.intraday_range_pct IS DISTINCT FROM n.intraday_range_pct
+   OR o.gap_pct IS DISTINCT FROM n.gap_pct OR o.is_green IS DISTINCT FROM n.is_green""")
+
 MART_BUILD_SQL = _with(SECTOR_CTES, """
 SELECT 'staged_bars' AS model, count(*) AS rows FROM staged
 UNION ALL SELECT 'rolling_metrics', count(*) FROM mart
@@ -730,5 +766,6 @@ REPORT_SQL = {
     "row_count_gates": ROW_COUNT_GATES_SQL,
     "mart_build": MART_BUILD_SQL,
     "daily_run": DAILY_RUN_SQL,
+    "history_correction_merge": HISTORY_CORRECTION_MERGE_SQL,
     "beta_20d": BETA_20D_SQL,
 }
