@@ -68,6 +68,13 @@ class Words:
             total = total * np.uint64(BASE) + self.hashes[step:step + count]
         return mix(total)
 
+    def runs(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each of ``starts`` on, however long."""
+        _Powers.reach(len(self.hashes) + 1)
+        running = np.zeros(len(self.hashes) + 1, np.uint64)
+        np.cumsum(self.hashes * _Powers.up[:len(self.hashes)], out=running[1:])
+        return mix((running[starts + size] - running[starts]) * _Powers.down[starts])
+
 
 def _hash_piece(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of the words in ``data``; ``first`` has the positions where texts begin."""
