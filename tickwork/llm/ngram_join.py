@@ -6,6 +6,7 @@ threshold. The join loses no link and never forms all pairs of a group:
 1. *Size bands.* Linked sets have similar sizes, so each set belongs to one band or
    two. Within a band the n-grams are dealt by hash into one more part than linked
    sets can have differences; two linked sets therefore agree wholly on some part.
+   N-grams that very many documents share are left out of the parts.
    Documents that agree on a part are joined through the smallest one that has it.
 2. *Tiles.* The connected documents form a tile, with one document for each
    distinct set. Large tiles are cut into blocks, and each pair of blocks is a task.
@@ -35,6 +36,9 @@ BAND_GROWTH = 1.25
 TILE_SETS = 20_000
 TILE_NGRAMS = 4_000_000
 
+POPULAR_SHARE = 0.001
+NOTHING = np.zeros(0, np.uint64)
+
 SIGNATURES_DDL = "doc_id long, n_shingles long, print_a long, print_b long, parts array<long>"
 LINKS_DDL = "a long, b long"
 
@@ -55,54 +59,96 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
 
 
 class Bands:
-    """Size bands for a threshold of ``percent``/100, and the part hashes of a set in them."""
+    """Size bands for a threshold of ``percent``/100, and the part hashes of a set in them.
+
+    Sets that link agree on more parts than there are ``spare`` ones. A set with no
+    more empty parts than that need not list them: one of the parts on which it agrees
+    with another set is filled.
+    """
 
     def __init__(self, percent: int):
         self.share = Fraction(percent, 100)
-        growth = max(BAND_GROWTH, float(1 / self.share))
-        self.growth = growth
+        self.growth = max(BAND_GROWTH, float(1 / self.share))
         self.edges = [1, 2]
-        self.limits: dict[int, np.ndarray] = {}
+        self.known: dict[int, tuple[np.ndarray, int]] = {}
 
     def band(self, size: int) -> int:
         while self.edges[-1] <= size:
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * self.growth)))
         return int(np.searchsorted(self.edges, size, "right")) - 1
 
-    def parts(self, band: int) -> np.ndarray:
-        """Hashes at which the parts of ``band`` begin."""
-        if band not in self.limits:
+    def parts(self, band: int) -> tuple[np.ndarray, int]:
+        """Hashes at which the parts of ``band`` begin, and how many parts are spare."""
+        if band not in self.known:
             largest = self.edges[band + 1] - 1
             differences = int((1 - self.share) / (1 + self.share) * 2 * largest)
-            count = differences + 1
-            self.limits[band] = np.array([(i << 64) // count for i in range(count)], np.uint64)
-        return self.limits[band]
+            spare = differences // 10
+            count = differences + 1 + spare
+            self.known[band] = np.array([(i << 64) // count for i in range(count)], np.uint64), spare
+        return self.known[band]
+
+    def part_hashes(self, shingles: np.ndarray, popular: np.ndarray = NOTHING) -> np.ndarray:
+        """A hash for each part of each band in which a linked set of equal or greater size may lie.
 
-    def part_hashes(self, shingles: np.ndarray) -> np.ndarray:
-        """A hash for each part of each band in which a linked set of equal or greater size may lie."""
+        ``popular`` n-grams are left out of the parts. That takes no difference away
+        from two sets that adds to it, and keeps texts apart that share a stock phrase.
+        """
         if not len(shingles):
-            return np.zeros(0, np.uint64)
+            return NOTHING
+        low, high = self.band(len(shingles)), self.band(int(len(shingles) / self.share))
+        if len(popular):
+            at = np.minimum(np.searchsorted(popular, shingles), len(popular) - 1)
+            shingles = shingles[popular[at] != shingles]
         running = np.zeros(len(shingles) + 1, np.uint64)
         np.cumsum(mix(shingles ^ np.uint64(BASE)), out=running[1:])
         found = []
-        low, high = self.band(len(shingles)), self.band(int(len(shingles) / self.share))
         for band in range(low, high + 1):
-            limits = self.parts(band)
+            limits, spare = self.parts(band)
             cuts = np.append(np.searchsorted(shingles, limits), len(shingles))
             places = np.arange(len(limits), dtype=np.uint64) + np.uint64(band << 40)
-            found.append(mix(running[cuts[1:]] - running[cuts[:-1]] + mix(places + np.uint64(1))))
+            hashes = mix(running[cuts[1:]] - running[cuts[:-1]] + mix(places + np.uint64(1)))
+            filled = cuts[1:] > cuts[:-1]
+            found.append(hashes[filled] if np.count_nonzero(~filled) <= spare else hashes)
         return np.concatenate(found)
 
 
+def popular_ngrams(docs: DataFrame, ngram: int = NGRAM) -> np.ndarray:
+    """Sorted n-grams that occur in more than one document in ``1 / POPULAR_SHARE``.
+
+    Each task counts its documents and passes on what is frequent there, so an n-gram
+    that is frequent overall is never missed by all. The result has at most
+    ``1 / POPULAR_SHARE`` entries per n-gram of an average document.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts, texts = NOTHING, np.zeros(0, np.int64), 0
+        for part in text_slices(batches, limit=16_000_000):
+            own = np.concatenate([NOTHING, *shingle_sets(hash_words(part.column("text")), ngram)])
+            texts += part.num_rows
+            own, new = np.unique(own, return_counts=True)
+            often = new >= max(2, POPULAR_SHARE * part.num_rows)
+            grams, counts = np.append(grams, own[often]), np.append(counts, new[often])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.append(grams, np.uint64(0)).view(np.int64)), pa.array(np.append(counts, 0)),
+            pa.array(np.append(np.zeros(len(grams), np.int64), texts))], names=["gram", "docs", "texts"])
+
+    totals = docs.select("text").mapInArrow(count, "gram long, docs long, texts long").groupBy("gram").agg(
+        F.sum("docs").alias("docs"), F.sum("texts").alias("texts")).checkpoint()
+    texts = totals.agg(F.sum("texts")).first()[0] or 0
+    rows = totals.where(F.col("docs") > max(10.0, POPULAR_SHARE * texts)).select("gram").toPandas()
+    return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
+
+
 def signatures(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """Set size, a 128-bit fingerprint and the part hashes of every document."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()),
                         ("print_b", pa.int64()), ("parts", pa.list_(pa.int64()))])
 
+    popular = docs.sparkSession.sparkContext.broadcast(popular_ngrams(docs, ngram))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for part in text_slices(batches):
-            rows = [(len(own), own.sum(), mix(own).sum(), bands.part_hashes(own))
+            rows = [(len(own), own.sum(), mix(own).sum(), bands.part_hashes(own, popular.value))
                     for own in shingle_sets(hash_words(part.column("text")), ngram)]
             sizes, first, second, hashes = zip(*rows)
             cuts = np.cumsum([0, *map(len, hashes)])
@@ -116,6 +162,15 @@ def signatures(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> D
     return docs.mapInArrow(sign, SIGNATURES_DDL)
 
 
+def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits for each set, with a bit for the first digits of each n-gram hash."""
+    table = np.zeros((len(sets), bits // 64), np.uint64)
+    for row, own in zip(table, sets):
+        place = own >> np.uint64(65 - bits.bit_length())
+        np.bitwise_or.at(row, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return table
+
+
 def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """A link from each document to the smallest one that it is connected with through links.
 
@@ -124,29 +179,28 @@ def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -
     order = np.lexsort((ids, [len(own) for own in sets]))
     ids, sets = ids[order], [sets[i] for i in order]
     sizes = np.array([len(own) for own in sets], np.int64)
-    bits = 256
-    while bits < 4 * sizes[-1] and bits * len(sets) < 1 << 28:
-        bits *= 2
-    bitmaps = np.zeros((len(sets), bits // 64), np.uint64)
-    for row, own in zip(bitmaps, sets):
-        place = own >> np.uint64(64 - bits.bit_length() + 1)
-        np.bitwise_or.at(row, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
     group = np.arange(len(sets))
-    for i in range(len(sets) - 1):
-        stop = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-        others = i + 1 + np.flatnonzero(group[i + 1:stop] != group[i])
-        if not len(others):
-            continue
-        # 100 * overlap >= percent * union, with union = both sizes - overlap
-        needed = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
-        lacking = np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(axis=1, dtype=np.int64)
-        surplus = np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
-        passed = np.minimum(sizes[i] - lacking, sizes[others] - surplus) >= needed
-        for j, need in zip(others[passed].tolist(), needed[passed].tolist()):
-            if group[j] != group[i]:
-                at = np.minimum(np.searchsorted(sets[i], sets[j]), len(sets[i]) - 1)
-                if np.count_nonzero(sets[i][at] == sets[j]) >= need:
-                    group[group == group[j]] = group[i]
+    first = 0
+    while first < len(sets):  # one band of sizes at a time, with bitmaps to fit
+        largest = 2 * int(sizes[first])
+        stop = int(np.searchsorted(sizes, largest, "right"))
+        reach = int(np.searchsorted(sizes, largest * 100 // percent, "right"))
+        bitmaps = _bitmaps(sets[first:reach], max(256, 1 << (2 * largest - 1).bit_length()))
+        for i in range(first, stop):
+            end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
+            others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
+            if not len(others):
+                continue
+            # 100 * overlap >= percent * union, with union = both sizes - overlap
+            needed = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
+            differing = np.bitwise_count(bitmaps[i - first] ^ bitmaps[others - first]).sum(axis=1, dtype=np.int64)
+            passed = sizes[i] + sizes[others] - differing >= 2 * needed
+            for j, need in zip(others[passed].tolist(), needed[passed].tolist()):
+                if group[j] != group[i]:
+                    at = np.minimum(np.searchsorted(sets[i], sets[j]), len(sets[i]) - 1)
+                    if np.count_nonzero(sets[i][at] == sets[j]) >= need:
+                        group[group == group[j]] = group[i]
+        first = stop
     roots = {}
     for own, doc_id in zip(group.tolist(), ids.tolist()):
         roots[own] = min(roots.get(own, doc_id), doc_id)
