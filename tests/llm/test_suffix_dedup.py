@@ -25,7 +25,7 @@ def expected_words(texts: list[str | None]) -> set[tuple[int, int]]:
 
 def make_texts(seed: int) -> list[str | None]:
     rng = random.Random(seed)
-    new = lambda size: [f"w{rng.randrange(10**6)}" for _ in range(size)]
+    new = lambda size: [f"w{rng.randrange(10**6)}" for _ in range(size)]
     shared = [new(size) for size in (49, 50, 51, 60, 75, 120, 400)]
     texts = [None, "", "short text"]
     for _ in range(60):
