@@ -180,3 +180,21 @@ def beta_20d(staged: DataFrame, rows: int = 20) -> DataFrame:
     var = F.var_samp(m).over(frame)
     return paired.select("symbol", "trade_date", "daily_return", "market_return",
                          F.when(var > 0, cov / var).alias("beta_20d"))
+
+
+def price_outliers(clean: DataFrame, factor: float = 10.0, reach: int = 5) -> DataFrame:
+    """Clean bars whose close is ``factor`` times above or below the symbol's usual close.
+
+    The usual close is the median over up to ``reach`` clean bars before and after the
+    bar, without the bar itself; a symbol's only bar has none and is never listed.
+    """
+    by_symbol = Window.partitionBy("symbol").orderBy("trade_date")
+    around = F.array_sort(F.concat(F.collect_list("close").over(by_symbol.rowsBetween(-reach, -1)),
+                                   F.collect_list("close").over(by_symbol.rowsBetween(1, reach))))
+    count = F.size("_around")
+    median = (F.get("_around", F.floor((count - 1) / 2).cast("int")) + F.get("_around", F.floor(count / 2).cast("int"))) / 2
+    usual = F.col("usual_close")
+    return (clean.select("symbol", "trade_date", "close", around.alias("_around"))
+            .withColumn("usual_close", median)
+            .where((F.col("close") >= factor * usual) | (F.col("close") <= usual / factor))
+            .select("symbol", "trade_date", "close", "usual_close", (F.col("close") / usual).alias("ratio")))

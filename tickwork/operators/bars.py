@@ -68,7 +68,9 @@ def run_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataF
     * every delivery of a bar key that a landing in the range delivered, so
       rows landed in the range are classified exactly as over the whole table.
 
-    The two parts are disjoint, so no row is counted twice.
+    The two parts are disjoint, so no row is counted twice. The dates that the
+    range's landings delivered are collected (the calendar bounds them) and
+    applied as a literal filter, so the scan skips the rest of the zone.
     """
     lo = F.lit(start).cast("date")
     hi = F.lit(end).cast("date")
@@ -77,8 +79,10 @@ def run_slice(raw: DataFrame, start, end, max_gap_days: int | None = 1) -> DataF
     landed_in_range = F.col("landing_date").between(lo, hi)
     direct = raw.where(in_dates | (d.isNull() & landed_in_range))
     keys = (raw.where(landed_in_range & d.isNotNull()).select("symbol", "date").distinct())
-    other = (raw.where(d.isNotNull() & ~in_dates)
-             .join(keys, ["symbol", "date"], "left_semi"))
+    outside = sorted(r[0] for r in keys.where(~in_dates).select("date").distinct().collect())
+    if not outside:
+        return direct
+    other = raw.where(d.isin(outside)).join(keys, ["symbol", "date"], "left_semi")
     return direct.unionByName(other)
 
 
@@ -155,7 +159,7 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return expand_copies(current_deliveries(raw)).select(*schemas.RAW_COLUMNS)
 
 
-def _no_nan(name: str) -> Column:
+def missing_if_nan(name: str) -> Column:
     """A NaN cell counts as missing (NULL), so it is quarantined like one."""
     return F.when(~F.isnan(name), F.col(name))
 
@@ -176,8 +180,8 @@ def resolved_rows(current: DataFrame) -> DataFrame:
         "symbol",
         F.col("date").alias("trade_date"),
         "landing_date",
-        *[_no_nan(name).alias(name) for name in ("open", "high", "low", "close")],
-        _no_nan("volume").try_cast("long").alias("volume"),
+        *[missing_if_nan(name).alias(name) for name in ("open", "high", "low", "close")],
+        missing_if_nan("volume").try_cast("long").alias("volume"),
         "ingested_at", "ingested_ts",
     ).dropDuplicates()
     versions = F.count(F.lit(1)).over(Window.partitionBy("symbol", "trade_date"))

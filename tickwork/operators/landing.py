@@ -7,9 +7,13 @@ being shuffled one by one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwork.functions.columns import utc_instant
+from tickwork.operators import bars, rolling
 from tickwork.operators.bars import deliveries
 
 
@@ -74,3 +78,38 @@ def approx_symbols_per_landing(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     return raw.groupBy("landing_date").agg(
         F.approx_count_distinct("symbol", rsd).alias("symbols"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def row_fates(raw: DataFrame) -> DataFrame:
+    """How many landed rows of each landing date met which fate; the fates add up to all rows.
+
+    In the order in which they apply: ``old_write`` (its file was written again),
+    ``old_landing`` (a later landing delivered the same bar), ``repeat`` (an exact
+    copy within its file), ``quarantined``, ``unstaged`` (clean, but unfit for the
+    marts) and ``staged``.
+    """
+    current = bars.current_deliveries(raw)
+    newest = F.max("landing_date").over(Window.partitionBy("symbol", "date"))
+    replaced = F.col("date").isNotNull() & (F.col("landing_date") < newest)
+    delivered = (current.select("landing_date", "copies", replaced.alias("replaced")).groupBy("landing_date")
+                 .agg(F.sum("copies").alias("current"), F.sum(F.when(F.col("replaced"), F.col("copies")).otherwise(0)).alias("old_landing")))
+    kept = F.size("reasons") == 0
+    staged = F.coalesce(rolling.staging_condition(), F.lit(False))
+    resolved = (bars.resolved_rows(current).withColumn("reasons", bars.reasons_column()).groupBy("landing_date")
+                .agg(F.count_if(~kept).alias("quarantined"), F.count_if(kept & ~staged).alias("unstaged"),
+                     F.count_if(kept & staged).alias("staged")))
+    fates = (raw.groupBy("landing_date").agg(F.count("*").alias("landed"))
+             .join(delivered, "landing_date").join(resolved, "landing_date", "left")
+             .na.fill(0, ["quarantined", "unstaged", "staged"]))
+    passed = F.col("quarantined") + F.col("unstaged") + F.col("staged")
+    counted = fates.select("landing_date", F.explode(F.create_map(
+        F.lit("old_write"), F.col("landed") - F.col("current"), F.lit("old_landing"), F.col("old_landing"),
+        F.lit("repeat"), F.col("current") - F.col("old_landing") - passed, F.lit("quarantined"), F.col("quarantined"),
+        F.lit("unstaged"), F.col("unstaged"), F.lit("staged"), F.col("staged"))).alias("fate", "rows"))
+    return counted.where("rows > 0")
+
+
+def written_by(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The landed rows written at or before ``cutoff``; a time without zone is UTC."""
+    instant = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
+    return raw.where(utc_instant("ingested_at") <= F.lit(instant).cast("timestamp"))

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwork.operators.bars import current_deliveries
+from tickwork.operators.bars import current_deliveries, missing_if_nan
 
 
 def file_issue_counts(raw: DataFrame) -> DataFrame:
     """Per ``(landing_date, symbol)`` file: current rows and the three audit counts.
 
-    Repeated rows count each time (via ``copies``); undated rows count too.
+    Repeated rows count each time (via ``copies``); undated rows count too. A NaN
+    cell counts as NULL.
     """
-    cur = current_deliveries(raw)
+    cur = current_deliveries(raw).withColumns({name: missing_if_nan(name) for name in
+                                               ["open", "high", "low", "close", "volume"]})
     k = F.col("copies")
     c = F.col
     null_cells = sum(c(name).isNull().cast("long") for name in

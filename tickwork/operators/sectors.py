@@ -133,13 +133,20 @@ def unmapped_symbols(staged: DataFrame, meta: DataFrame) -> DataFrame:
                  F.max("trade_date").alias("last_date")))
 
 
+def _folded(names: pd.Series) -> pd.Series:
+    """Names without white space at their ends, folded so that case never tells them apart."""
+    return names.map(lambda name: name.strip().casefold())
+
+
 def sector_name_variants(meta: DataFrame) -> DataFrame:
-    """Raw sector names that collapse onto one name once trimmed and case-folded."""
-    named = (meta.where(F.col("sector").isNotNull())
-             .withColumn("normalised",
-                         F.lower(F.regexp_replace("sector", r"^\s+|\s+$", ""))))
-    per_raw = named.groupBy("sector", "normalised").agg(
+    """Raw sector names that collapse onto one name once trimmed and case-folded.
+
+    Only the distinct names are folded, with Unicode rules (``STRASSE`` and
+    ``straße`` are one name), which Spark's ``lower`` does not apply.
+    """
+    per_name = meta.where(F.col("sector").isNotNull()).groupBy("sector").agg(
         F.count_distinct("symbol").alias("symbols"))
+    per_raw = per_name.withColumn("normalised", F.pandas_udf(_folded, "string")("sector"))
     spread = Window.partitionBy("normalised")
     return (per_raw.withColumn("_raw_forms", F.count(F.lit(1)).over(spread))
             .where(F.col("_raw_forms") > 1)

@@ -22,6 +22,12 @@ def landing_bounds(raw: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
+def default_cutoff(raw: DataFrame) -> dt.datetime:
+    """Midnight UTC ninety days before the newest landing."""
+    return dt.datetime.combine(landing_bounds(raw)[1] - dt.timedelta(days=90), dt.time(),
+                               tzinfo=dt.timezone.utc)
+
+
 def universe_bounds(lists: DataFrame) -> tuple[dt.date, dt.date]:
     """First list version's start through the end of the year of the newest version."""
     row = lists.agg(F.min("valid_from"), F.max("valid_from")).first()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tickwork import schemas
 from tickwork.functions.columns import null_safe_differs, utc_instant
-from tickwork.operators import bars, quality, rolling, sectors, universe
+from tickwork.operators import bars, landing, quality, rolling, sectors, universe
 from tickwork.operators.calendar import flag_holidays, trading_calendar, weekdays
 from tickwork.session import apply_defaults, checkpoint_root
 from tickwork.sources import storage
@@ -129,18 +129,23 @@ def compact_raw_zone(spark: SparkSession, raw: DataFrame, target: str,
                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Rewrite the current landing zone into landing-date partitions of few sorted files.
 
-    The current rows are staged once under the checkpoint folder, their
-    per-date row counts are compared with the source's, and only then are
-    the landing dates replaced in ``target``; other dates are left alone.
+    The current rows are staged once under the checkpoint folder. Their
+    per-date row counts are compared with those of a separate pass over the
+    source, which adds up the latest write of each file, and only then are the
+    landing dates replaced in ``target``; other dates are left alone.
     Compacting twice gives the same rows.
     """
     apply_defaults(spark)
     checkpoint_root(spark)
-    current = bars.current_rows(raw)
-    if start is not None and end is not None:
-        current = current.where(F.col("landing_date").between(F.lit(start), F.lit(end)))
-    staged = current.checkpoint(eager=True)
-    expected = (current.groupBy("landing_date").agg(F.count(F.lit(1)).alias("n")))
+    if start is None or end is None:
+        start, end = raw.agg(F.min("landing_date"), F.max("landing_date")).first()
+        if start is None:
+            return read_raw_zone(spark, target)
+    wanted = raw.where(F.col("landing_date").between(F.lit(start), F.lit(end)))
+    staged = bars.current_rows(wanted).checkpoint(eager=True)
+    writes = wanted.groupBy("landing_date", "symbol", utc_instant("ingested_at").alias("written")).count()
+    expected = (writes.groupBy("landing_date", "symbol").agg(F.max_by("count", "written").alias("n"))
+                .groupBy("landing_date").agg(F.sum("n").alias("n")))
     got = staged.groupBy("landing_date").agg(F.count(F.lit(1)).alias("m"))
     mismatched = (expected.join(got, "landing_date", "full")
                   .where(~F.col("n").eqNullSafe(F.col("m"))).limit(5).collect())
@@ -267,9 +272,14 @@ def history_load(spark: SparkSession, processed: DataFrame, start: dt.date, end:
 
 def register_history_table(spark: SparkSession, warehouse: Warehouse,
                            name: str = "history") -> None:
-    """Declare the typed history table over its folder in the session catalog."""
+    """Declare the typed history table over its folder in the session catalog.
+
+    Call it again after a load to list newly stored dates.
+    """
+    storage.ensure_store(spark, warehouse.history, HISTORY_SCHEMA, "trade_date")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.HISTORY_DDL}) USING parquet "
               f"PARTITIONED BY (trade_date) LOCATION '{warehouse.history}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def read_history(spark: SparkSession, warehouse: Warehouse, start: dt.date | None = None,
@@ -283,12 +293,13 @@ def read_history(spark: SparkSession, warehouse: Warehouse, start: dt.date | Non
 # ---- marts ---------------------------------------------------------------------------------
 
 def require_assertions(report: DataFrame) -> DataFrame:
-    """Raise :class:`AssertionsFailed` when any data test failed; return the report."""
-    failed = report.where(~F.col("passed")).collect()
+    """Raise :class:`AssertionsFailed` when any data test failed; return the report's few rows."""
+    rows = report.collect()
+    failed = [row for row in rows if not row["passed"]]
     if failed:
         names = ", ".join(f"{r['model']}.{r['check_name']}={r['failing_rows']}" for r in failed)
         raise AssertionsFailed(f"data tests failed: {names}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def load_dimension(spark: SparkSession, meta: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -333,11 +344,23 @@ def range_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, start:
 
     Quarantines bad rows landed in the range, replaces processed and history
     partitions of the range only, rebuilds both marts over all history and
-    runs the data tests. Returns the history rows of the range.
+    runs the data tests. Each weekday of the range gets a record in the run log:
+    a success where bars were loaded, a failure otherwise. Returns the history
+    rows of the range.
     """
-    processed, _ = transform_range(spark, raw, start, end, warehouse, clock)
-    loaded, _ = history_load(spark, processed, start, end, run_id, warehouse)
-    build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+    started = run_clock(clock)
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    days = [day for day in days if day.weekday() < 5]
+    try:
+        processed, _ = transform_range(spark, raw, start, end, warehouse, clock)
+        loaded, _ = history_load(spark, processed, start, end, run_id, warehouse)
+        build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+    except Exception:
+        record_runs(spark, warehouse, days, run_id, "failed", started, run_clock())
+        raise
+    filled = {r[0] for r in loaded.select("trade_date").distinct().collect()}
+    for state, dates in (("success", filled.intersection(days)), ("failed", set(days) - filled)):
+        record_runs(spark, warehouse, sorted(dates), run_id, state, started, run_clock())
     return loaded
 
 
@@ -406,8 +429,8 @@ def resume_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, runs:
 
     The dates to redo are grouped into runs of consecutive weekdays; each is
     transformed and loaded as one range, so succeeded dates between them are
-    left untouched. Each redone date is recorded as a successful run in the
-    warehouse run log, so a resume right after a successful one finds
+    left untouched. Each redone date is recorded in the warehouse run log, as a
+    success where it got bars, so a resume right after a successful one finds
     nothing. Returns the dates redone.
     """
     started = run_clock(clock)
@@ -418,11 +441,13 @@ def resume_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, runs:
         island = [d for d in dates if lo <= d <= hi]
         try:
             processed, _ = transform_range(spark, raw, lo, hi, warehouse, clock)
-            history_load(spark, processed, lo, hi, run_id, warehouse)
+            loaded, _ = history_load(spark, processed, lo, hi, run_id, warehouse)
+            filled = {r[0] for r in loaded.select("trade_date").distinct().collect()}
         except GateFailed:
-            record_runs(spark, warehouse, island, run_id, "failed", started, run_clock())
-            continue
-        done.extend(island)
+            filled = set()
+        record_runs(spark, warehouse, [day for day in island if day not in filled], run_id,
+                    "failed", started, run_clock())
+        done.extend(day for day in island if day in filled)
     if done:
         build_marts(spark, read_history(spark, warehouse), meta, warehouse)
         record_runs(spark, warehouse, done, run_id, "success", started, run_clock())
@@ -440,8 +465,7 @@ def history_changes(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
     use all rows. A revised close also updates the next bar, whose previous
     close changes. ``change`` is ``insert``, ``delete`` or ``update``.
     """
-    cut = F.lit(run_clock(cutoff)).cast("timestamp")
-    old = bars.features_from_raw(raw.where(utc_instant("ingested_at") <= cut), 1)
+    old = bars.features_from_raw(landing.written_by(raw, cutoff), 1)
     new = bars.features_from_raw(raw, 1)
     o = old.select("symbol", "trade_date", *FEATURE_VALUE_COLUMNS,
                    F.lit(True).alias("_in_old")).alias("o")
@@ -462,18 +486,23 @@ def merge_corrections(spark: SparkSession, raw: DataFrame, meta: DataFrame,
 
     Every trade date holding an insert, update or delete is rewritten from
     the new features in one partition replace (deleted-only dates are
-    emptied); other dates are untouched. Returns the changes applied.
+    emptied); other dates are untouched. Bars that did not change keep the
+    processing time and run id they are stored with. Returns the changes applied.
     """
     apply_defaults(spark)
     changes = history_changes(raw, cutoff).checkpoint(eager=True)
     dates = sorted(r[0] for r in changes.select("trade_date").distinct().collect())
     if dates:
         storage.ensure_store(spark, warehouse.history, HISTORY_SCHEMA, "trade_date")
-        affected = changes.select("trade_date").distinct()
-        rows = (bars.features_from_raw(raw, 1).join(affected, "trade_date", "left_semi")
-                .withColumn("processed_at", _stamp(clock))
-                .withColumn("pipeline_run_id", F.lit(run_id))
-                .select(*schemas.HISTORY_COLUMNS))
+        key = ["symbol", "trade_date"]
+        stored = (read_history(spark, warehouse).where(F.col("trade_date").isin(dates))
+                  .select(*key, F.col("processed_at").alias("_at"), F.col("pipeline_run_id").alias("_run"))
+                  .join(changes.select(*key), key, "left_anti"))
+        rows = (bars.features_from_raw(raw, 1).where(F.col("trade_date").isin(dates))
+                .join(stored, key, "left")
+                .withColumn("processed_at", F.coalesce("_at", _stamp(clock)))
+                .withColumn("pipeline_run_id", F.coalesce("_run", F.lit(run_id)))
+                .select(*schemas.HISTORY_COLUMNS).checkpoint(eager=True))  # before its source is replaced
         storage.replace_partitions(rows, warehouse.history, "trade_date",
                                    sort_cols=["symbol"], owned=dates)
         build_marts(spark, read_history(spark, warehouse), meta, warehouse)
@@ -500,6 +529,7 @@ def daily_run(spark: SparkSession, raw: DataFrame, lists: DataFrame, meta: DataF
     day = F.lit(run_date).cast("date")
     summary = {"run_date": run_date, "is_trading_day": None, "ingested": 0, "failed": 0,
                "issues": 0, "rejected": 0, "written": 0, "gate": "no_symbols", "loaded": 0}
+    started, state = run_clock(clock), "failed"
     try:
         cal = trading_calendar(holidays, run_date, run_date).first()
         summary["is_trading_day"] = bool(cal["is_trading_day"])
@@ -523,8 +553,10 @@ def daily_run(spark: SparkSession, raw: DataFrame, lists: DataFrame, meta: DataF
             loaded, n = history_load(spark, processed, run_date, run_date, run_id, warehouse)
             summary["loaded"] = n
             build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+            state = "success"
     finally:
         LOG.info("run summary %s", summary)
+        record_runs(spark, warehouse, [run_date], run_id, state, started, run_clock())
     return spark.createDataFrame([tuple(summary[k] for k in (
         "run_date", "is_trading_day", "ingested", "failed", "issues", "rejected", "written",
         "gate", "loaded"))], DAILY_RUN_SCHEMA)

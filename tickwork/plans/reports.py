@@ -357,3 +357,19 @@ def sector_return_correlation(spark: SparkSession, root: str) -> DataFrame:
 def dollar_volume_median_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median dollar volume per sector and month."""
     return sectors.dollar_volume_median(inputs.enriched(spark, root))
+
+
+def history_as_of(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """History as it stood at a write time; by default ninety days before the newest landing."""
+    raw = tables.raw_bars(spark, root)
+    return bars.features_from_raw(landing.written_by(raw, cutoff or inputs.default_cutoff(raw)), 1)
+
+
+def row_fates(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows per landing date by what became of them."""
+    return landing.row_fates(tables.raw_bars(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    """Clean bars whose close is off by a factor of ten or more."""
+    return analytics.price_outliers(bars.clean_bars(tables.raw_bars(spark, root)), factor)

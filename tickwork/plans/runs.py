@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.operators import bars, calendar, quality, rolling, universe
+from tickwork.operators import bars, calendar, landing, quality, rolling, universe
 from tickwork.plans import inputs, jobs
 from tickwork.session import scratch_path
 from tickwork.sources import tables
@@ -80,33 +80,43 @@ def range_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Run dates whose latest logged run did not succeed."""
-    return jobs.runs_to_redo(tables.pipeline_runs(spark, root), tables.holidays(spark, root),
-                             tables.raw_bars(spark, root))
+    """Redo the run dates whose latest logged run did not succeed; return them with that run."""
+    raw, runs, holidays = (tables.raw_bars(spark, root), tables.pipeline_runs(spark, root),
+                           tables.holidays(spark, root))
+    found = jobs.runs_to_redo(runs, holidays, raw)
+    jobs.resume_backfill(spark, raw, tables.symbol_meta(spark, root), runs, holidays,
+                         "resume", new_warehouse(spark))
+    return found
 
 
 def history_correction_merge(spark: SparkSession, root: str,
                              cutoff: dt.datetime | None = None) -> DataFrame:
-    """Bars that change when writes after the cutoff are merged into history.
+    """Load history as it stood at the cutoff, merge all later writes into it and
+    rebuild the marts; return the bars that changed.
 
     The default cutoff is midnight UTC ninety days before the newest landing.
     """
     raw = tables.raw_bars(spark, root)
-    if cutoff is None:
-        newest = inputs.landing_bounds(raw)[1]
-        cutoff = dt.datetime.combine(newest - dt.timedelta(days=90), dt.time(),
-                                     tzinfo=dt.timezone.utc)
-    return jobs.history_changes(raw, cutoff)
+    cutoff = cutoff or inputs.default_cutoff(raw)
+    warehouse = new_warehouse(spark)
+    before = landing.written_by(raw, cutoff)
+    if not before.isEmpty():
+        start, end = _full_span(before)
+        processed, _ = jobs.transform_range(spark, before, start, end, warehouse)
+        jobs.history_load(spark, processed, start, end, _run_id("backfill", end), warehouse)
+    return jobs.merge_corrections(spark, raw, tables.symbol_meta(spark, root), cutoff,
+                                  "correction_merge", warehouse)
 
 
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild staging and both marts from history and the dimension; rows per model."""
+    """Load history, then rebuild staging and both marts from it; rows per model."""
     raw = tables.raw_bars(spark, root)
-    history = (bars.features_from_raw(raw, 1)
-               .withColumn("processed_at", F.current_timestamp())
-               .withColumn("pipeline_run_id", F.lit("mart_build")))
-    return jobs.build_marts(spark, history, tables.symbol_meta(spark, root),
-                            new_warehouse(spark))
+    start, end = _full_span(raw)
+    warehouse = new_warehouse(spark)
+    processed, _ = jobs.transform_range(spark, raw, start, end, warehouse)
+    jobs.history_load(spark, processed, start, end, _run_id("backfill", end), warehouse)
+    return jobs.build_marts(spark, jobs.read_history(spark, warehouse),
+                            tables.symbol_meta(spark, root), warehouse)
 
 
 def daily_run(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
@@ -120,9 +130,9 @@ def daily_run(spark: SparkSession, root: str, run_date: dt.date | None = None) -
 
 
 def mart_assertions(spark: SparkSession, root: str) -> DataFrame:
-    """Failing-row counts of the nine data tests on history and staging."""
+    """Run the nine data tests on history and staging; raise when any finds failing rows."""
     history = inputs.features(spark, root)
-    return quality.mart_assertions(history, rolling.staged_bars(history))
+    return jobs.require_assertions(quality.mart_assertions(history, rolling.staged_bars(history)))
 
 
 def row_count_gates(spark: SparkSession, root: str, start: dt.date | None = None,

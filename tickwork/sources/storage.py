@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +100,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
 
     When ``[start, end]`` is given, the caller owns every partition in that
     range: stored partitions in it that ``df`` no longer produces are emptied,
-    and partitions outside it are never touched. Rows are range-partitioned by
-    ``(partition_col, *sort_cols)``, so a large date is written by several tasks
-    rather than one and each task writes sorted files. ``owned`` names owned
+    and partitions outside it are never touched. Many dates are range-partitioned by
+    ``(partition_col, *sort_cols)`` over the session's shuffle partitions. For fewer
+    dates than that, adaptive execution sizes the files: a small date gets one, and a
+    large one is written by several tasks. ``owned`` names owned
     partition values explicitly instead of a range. The written partition
     values and row count are gathered during the write (no second pass).
     """
@@ -115,7 +115,9 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     # shuffle parallelism; adaptive execution would otherwise coalesce a small
     # input into one task that writes every date folder in turn.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    few = len(owned or []) or ((end - start).days + 1 if start and end else parts)
+    spread = df.repartitionByRange(parts, *keys) if few >= parts else df.hint("rebalance", partition_col)
+    out = (spread.sortWithinPartitions(*keys)
            .observe(seen, F.count(F.lit(1)).alias("rows"),
                     F.collect_set(partition_col).alias("values")))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -150,10 +152,10 @@ def _observed(seen: Observation, df: DataFrame, partition_col: str) -> dict:
 
 def stored_values(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
                   start: dt.date, end: dt.date) -> list[dt.date]:
-    """Partition values in ``[start, end]`` that hold data files, from the file listing.
+    """Partition values in ``[start, end]`` that hold rows.
 
-    Listing the files is a metadata operation; no rows are read. An emptied
-    partition holds no data file and is not reported.
+    Only the partition column is read, so each file is opened for its row count
+    alone. An emptied partition keeps a file without rows and is not reported.
     """
     # A store has at most one folder per calendar day, so list it on the driver
     # rather than with a distributed listing job.
@@ -161,23 +163,20 @@ def stored_values(spark: SparkSession, path: str, schema: T.StructType, partitio
     previous = spark.conf.get(key)
     spark.conf.set(key, "1000000")
     try:
-        files = spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return []
-        raise
+        value = F.col(partition_col)
+        rows = (read_store(spark, path, schema).where(value.between(F.lit(start), F.lit(end)))
+                .select(partition_col).distinct().collect())
     finally:
         spark.conf.set(key, previous)
-    found = set()
-    marker = f"/{partition_col}="
-    for name in files:
-        if marker not in name:
-            continue
-        text = unquote(name.split(marker, 1)[1].split("/", 1)[0])
-        try:
-            value = dt.date.fromisoformat(text)
-        except ValueError:
-            continue
-        if start <= value <= end:
-            found.add(value)
-    return sorted(found)
+    return sorted(r[0] for r in rows)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``version=N`` folders under ``path`` whose write was committed, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version=")
+                  and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")))
