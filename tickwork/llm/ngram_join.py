@@ -33,13 +33,15 @@ from tickwork.session import checkpoint_root
 NGRAM = 3
 PERCENT = 90
 BAND_GROWTH = 1.25
-TILE_SETS = 20_000
-TILE_NGRAMS = 4_000_000
+TILE_SETS = 40_000
+TILE_NGRAMS = 12_000_000
 
 POPULAR_SHARE = 0.001
 NOTHING = np.zeros(0, np.uint64)
 
-SIGNATURES_DDL = "doc_id long, n_shingles long, print_a long, print_b long, parts array<long>"
+SIGNATURES_DDL = "doc_id long, n_shingles long, print_a long, print_b long"
+PARTS = pa.schema([("part", pa.int64()), ("doc_id", pa.int64())])
+NEAR = pa.schema([("part", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
 LINKS_DDL = "a long, b long"
 
 
@@ -138,28 +140,66 @@ def popular_ngrams(docs: DataFrame, ngram: int = NGRAM) -> np.ndarray:
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def signatures(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """Set size, a 128-bit fingerprint and the part hashes of every document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()),
-                        ("print_b", pa.int64()), ("parts", pa.list_(pa.int64()))])
+def signatures(docs: DataFrame, ngram: int = NGRAM) -> DataFrame:
+    """Set size and a 128-bit fingerprint of every document's n-grams."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()), ("print_b", pa.int64())])
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            rows = [(len(own), own.sum(), mix(own).sum()) for own in shingle_sets(hash_words(part.column("text")), ngram)]
+            sizes, first, second = zip(*rows)
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
+                pa.array(np.array(second, np.uint64).view(np.int64))], schema=schema)
+
+    return docs.mapInArrow(sign, SIGNATURES_DDL)
+
+
+def part_rows(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
+    """``part`` and ``doc_id`` for each part hash of every document."""
     popular = docs.sparkSession.sparkContext.broadcast(popular_ngrams(docs, ngram))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for part in text_slices(batches):
-            rows = [(len(own), own.sum(), mix(own).sum(), bands.part_hashes(own, popular.value))
-                    for own in shingle_sets(hash_words(part.column("text")), ngram)]
-            sizes, first, second, hashes = zip(*rows)
-            cuts = np.cumsum([0, *map(len, hashes)])
+            hashes = [bands.part_hashes(own, popular.value) for own in shingle_sets(hash_words(part.column("text")), ngram)]
+            text = np.repeat(np.arange(len(hashes)), [len(own) for own in hashes])
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array(sizes, pa.int64()),
-                pa.array(np.array(first, np.uint64).view(np.int64)),
-                pa.array(np.array(second, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))),
-            ], schema=schema)
+                pa.array(np.concatenate(hashes).view(np.int64)), part.column("doc_id").take(pa.array(text))], schema=PARTS)
 
-    return docs.mapInArrow(sign, SIGNATURES_DDL)
+    return docs.mapInArrow(deal, "part long, doc_id long")
+
+
+def documents_near(parts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents with a common part, through the smallest of them.
+
+    Rows are sorted by part across the cluster, so each is moved once and a part that
+    very many documents have is spread over several tasks. The first and the last part
+    of a task may go on in another one; these are joined afterwards.
+    """
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, hub = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part, ids = batch.column("part").to_numpy(), batch.column("doc_id").to_numpy()
+            if last is None:
+                yield pa.RecordBatch.from_pydict({"part": part[:1], "a": ids[:1], "b": ids[:1]}, schema=NEAR)
+            starts = np.flatnonzero(np.append(part[0] != last, part[1:] != part[:-1]))
+            runs = np.searchsorted(starts, np.arange(len(part)), "right")
+            hubs = np.append(hub if hub is not None else 0, ids[starts])[runs]
+            last, hub = part[-1], hubs[-1]
+            pairs = np.unique(np.column_stack([ids, hubs])[ids != hubs], axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(pairs), pa.int64()), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=NEAR)
+        if last is not None:
+            yield pa.RecordBatch.from_pydict({"part": [last], "a": [hub], "b": [hub]}, schema=NEAR)
+
+    near = parts.repartitionByRange("part", "doc_id").sortWithinPartitions("part", "doc_id").mapInArrow(
+        connect, "part long, a long, b long").distinct().checkpoint()
+    cut = near.where("part is not null").select("part", "a")
+    joined = cut.join(cut.groupBy("part").agg(F.min("a").alias("b")), "part").where("a != b")
+    return near.where("part is null").select("a", "b").union(joined.select("a", "b"))
 
 
 def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -245,13 +285,10 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM, percent: int = PE
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = signatures(docs, ngram, percent).checkpoint()
+    signed = signatures(docs, ngram).checkpoint()
     listed = signed.where("doc_id is not null and n_shingles > 0")
 
-    # Documents that agree on a part of their band, joined through the smallest of them.
-    parts = listed.select("doc_id", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    near = connected_components(parts.join(hubs, "part").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    near = connected_components(documents_near(part_rows(docs.where("doc_id is not null"), ngram, percent)))
 
     # One document for each distinct set; equal sets are copies and need no comparison.
     prints = ["n_shingles", "print_a", "print_b"]
