@@ -162,8 +162,8 @@ def beta_20d(staged: DataFrame, rows: int = 20) -> DataFrame:
     """Per staged bar, the symbol's beta to the equal-weight market over its last ``rows`` rows.
 
     The market return of a day is the mean ``daily_return`` of all staged bars
-    that day (an aggregate with one row per day, joined back; adaptive
-    execution broadcasts it when small). Beta is the sample covariance of the
+    that day. That aggregate has one row per calendar day, so it is broadcast
+    and the bars are not shuffled by date. Beta is the sample covariance of the
     symbol's and the market's returns over the frame divided by the market's
     sample variance; NULL with fewer than two return pairs or a zero market
     variance. Frames count staged rows, as the other rolling metrics do.
@@ -171,7 +171,7 @@ def beta_20d(staged: DataFrame, rows: int = 20) -> DataFrame:
     market = (staged.groupBy("trade_date")
               .agg(F.avg("daily_return").alias("market_return")))
     paired = staged.select("symbol", "trade_date", "daily_return").join(
-        market, "trade_date", "left")
+        F.broadcast(market), "trade_date", "left")
     frame = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(rows - 1), 0)
     both = F.col("daily_return").isNotNull() & F.col("market_return").isNotNull()
     r = F.when(both, F.col("daily_return"))

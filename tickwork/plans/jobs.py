@@ -277,7 +277,8 @@ def register_history_table(spark: SparkSession, warehouse: Warehouse,
     Call it again after a load to list newly stored dates.
     """
     storage.ensure_store(spark, warehouse.history, HISTORY_SCHEMA, "trade_date")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.HISTORY_DDL}) USING parquet "
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in HISTORY_SCHEMA)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
               f"PARTITIONED BY (trade_date) LOCATION '{warehouse.history}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")
 

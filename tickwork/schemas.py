@@ -56,10 +56,6 @@ TABLES = {
 
 RAW_COLUMNS = [f.name for f in RAW_BARS.fields]
 
-# Clean bars: one typed row per (symbol, trade_date).
-CLEAN_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume",
-                 "landing_date", "ingested_at"]
-
 # Quarantined rows keep the delivered ingest stamp and every reason that applies.
 QUARANTINE_COLUMNS = ["symbol", "trade_date", "landing_date", "open", "high", "low",
                       "close", "volume", "ingested_at", "reasons"]
@@ -72,26 +68,9 @@ FEATURE_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volu
 PROCESSED_COLUMNS = FEATURE_COLUMNS + ["processed_at"]
 HISTORY_COLUMNS = PROCESSED_COLUMNS + ["pipeline_run_id"]
 
-STAGED_COLUMNS = ["symbol", "trade_date", "open_price", "high_price", "low_price",
-                  "close_price", "volume", "prev_close", "daily_return", "vwap",
-                  "dollar_volume", "intraday_range_pct", "gap_pct", "is_green",
-                  "ingested_at"]
-
 ROLLING_COLUMNS = ["symbol", "trade_date", "open_price", "high_price", "low_price",
                    "close_price", "volume", "daily_return", "vwap", "dollar_volume",
                    "intraday_range_pct", "gap_pct", "is_green", "return_5d_avg",
                    "return_20d_avg", "vol_10d", "vol_20d", "avg_volume_20d",
                    "volume_ratio_20d", "roc_5d", "roc_20d", "drawdown_from_20d_high",
                    "sharpe_20d", "vol_regime", "trend_label"]
-
-SECTOR_COLUMNS = ["trade_date", "sector", "num_stocks", "sector_return", "sector_vol",
-                  "sector_dollar_volume", "gainers", "losers", "best_stock_return",
-                  "worst_stock_return", "sector_return_5d_avg", "breadth_pct",
-                  "daily_rank"]
-
-HISTORY_DDL = (
-    "symbol STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, "
-    "close DOUBLE, volume BIGINT, prev_close DOUBLE, daily_return DOUBLE, "
-    "vwap DOUBLE, dollar_volume DOUBLE, intraday_range_pct DOUBLE, gap_pct DOUBLE, "
-    "is_green BOOLEAN, ingested_at TIMESTAMP, processed_at TIMESTAMP, "
-    "pipeline_run_id STRING")
