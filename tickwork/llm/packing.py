@@ -10,6 +10,7 @@ from one bucket of equally long sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tickwork.llm.tokenizing import encoder_for, read_tokenizer
 MAX_LENGTH = 1024
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+ENCODED_BYTES = 6_000_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -56,26 +58,25 @@ def pack(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH,
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition.value)
         sequence = TaskContext.get().partitionId() << 40
-        for part in text_slices(batches):
-            columns = [[] for _ in PIECES]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                   encoder.encode(part.column("text").to_pylist())):
-                ids += end
-                start = 0
-                for length in piece_lengths(len(ids) // 4, max_length):
-                    row = (doc_id, start, length, ids[4 * start:4 * (start + length)],
-                           len(ids) // 4, sequence, 0)
-                    for column, value in zip(columns, row):
-                        column.append(value)
-                    start += length
-                    sequence += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(columns, PIECES)], schema=PIECES)
+        for part in text_slices(batches, limit=ENCODED_BYTES):
+            ids, cuts = encoder.encode(part.column("text"))
+            ids = np.insert(ids, cuts[1:], end_id).astype("<u4")
+            cuts = cuts + np.arange(len(cuts))
+            pieces = [piece_lengths(tokens, max_length) for tokens in np.diff(cuts).tolist()]
+            doc = np.repeat(np.arange(len(pieces)), [len(own) for own in pieces])
+            lengths = np.array(list(chain.from_iterable(pieces)), np.int64)
+            places = np.append(0, np.cumsum(lengths))
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id").take(pa.array(doc)), pa.array(places[:-1] - cuts[doc]), pa.array(lengths),
+                pa.Array.from_buffers(pa.binary(), len(doc), [
+                    None, pa.py_buffer((places * 4).astype(np.int32)), pa.py_buffer(ids)]),
+                pa.array(np.diff(cuts)[doc]), pa.array(sequence + np.arange(len(doc))),
+                pa.array(np.zeros(len(doc), np.int64))], schema=PIECES)
+            sequence += len(doc)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(split, PIECES_DDL)
 

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-BLANK = r" \t\n\r\f\v"
+from tickwork.llm.word_hashes import IS_WORD, text_bytes
+
 # A byte-level tokenizer never joins characters across the start of a run of
 # blanks, nor across the end of a run of letters and digits, except where an
-# apostrophe follows (contractions). Texts can be cut there without changing ids.
-CHUNK = re.compile(rf"[{BLANK}]*[^\W_]++(?!')|[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-MAX_CACHED_WORDS = 400_000
+# apostrophe follows (contractions), nor across the end of a single line break.
+# Texts can be cut there without changing ids.
+IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
+ENDS_ALNUM = np.array([code < 128 and code != ord("'") for code in range(256)]) & ~IS_ALNUM & IS_WORD
+MAX_CACHED_WORDS = 1_500_000  # about 300 MB
 WORDS_PER_CALL = 1024
+# A chunk with one of these in its first two places is encoded on its own: its
+# blanks would run into the line break before it.
+EDGES = " \t\n\r\f\v"
 
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
@@ -33,24 +38,44 @@ class WordCachingEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.line_break, = self._ids("\n")
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), WORDS_PER_CALL):
-            part = words[at:at + WORDS_PER_CALL]
-            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            cuts = (np.searchsorted(np.array(coded.word_ids), np.arange(len(part) + 1)) * 4).tolist()
-            self.known.update((word, ids[a:b]) for word, a, b in zip(part, cuts, cuts[1:]))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """One byte string of ids per text; a null text has none."""
-        chunks = [CHUNK.findall(text) if text else [] for text in texts]
-        words = set(chain.from_iterable(chunks))
+        """Encode new words, many at once with a line break after each to tell their ids apart."""
+        plain = [word for word in words if word[0] not in EDGES[1:] and word[1:2] not in EDGES]
+        for at in range(0, len(plain), WORDS_PER_CALL):
+            part = plain[at:at + WORDS_PER_CALL]
+            ids = np.array(self._ids("\n".join(part) + "\n"), "<u4")
+            ends = np.flatnonzero(ids == self.line_break)
+            coded, stops = ids.tobytes(), (ends * 4).tolist()
+            self.known.update(zip(part, [coded[a:b] for a, b in zip([0, *(stop + 4 for stop in stops)], stops)]))
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self._ids(word), "<u4").tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each begin and the last end."""
+        data, begins = text_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (IS_WORD[data[:-1]] & ~IS_WORD[data[1:]]) | (IS_ALNUM[data[:-1]] & ENDS_ALNUM[data[1:]])
+        cut[2:-1] |= IS_WORD[data[:-2]] & (data[1:-1] == ord("\n")) & IS_WORD[data[2:]]
+        cut[begins] = True
+        cuts = np.flatnonzero(cut)
+        chunks = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
+        words, places = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
         self._learn([word for word in words if word not in self.known])
-        known = self.known
-        return [b"".join([known[word] for word in own]) for own in chunks]
+        coded = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        own = sizes[places]
+        ends = np.cumsum(own)
+        starts = (np.cumsum(sizes) - sizes)[places]
+        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(starts - ends + own, own) + np.arange(own.sum())]
+        return ids, np.append(0, ends)[np.searchsorted(cuts, begins)]
 
 
 _encoders: dict[int, WordCachingEncoder] = {}

@@ -95,18 +95,25 @@ def _hash_piece(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix((running[ends] - running[starts]) * _Powers.down[starts]), starts, ends
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one run of UTF-8 bytes, and where each begins and the last ends; null counts as empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 def hash_words(texts: pa.Array) -> Words:
     """Hash the words of every text; a null text has none.
 
     ``starts`` and ``ends`` are byte positions counted from the first text on.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if len(offsets) < 2 or offsets[-1] == offsets[0]:
+    data, begins = text_bytes(texts)
+    if not len(data):
         empty = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), empty, empty)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    begins = offsets - offsets[0]
     parts, at = [], 0
     while at < len(data):
         stop = min(at + PIECE_BYTES, len(data))
