@@ -10,7 +10,7 @@ The entries are sorted across the cluster by those words, then by document. Equa
 entries become neighbours, and each entry carries the words around its core, by
 which a match is extended left and right. Sorting by range spreads a passage that
 very many documents share over several tasks; entries of a run that is cut by a
-task's border are compared in a second step, by their whole passages.
+task's border are compared in a second step, by the passages new in each part.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def _passages(core: np.ndarray, around: np.ndarray) -> Iterator[tuple[int, np.nd
 def _copies_in(core: np.ndarray, ids: np.ndarray, at: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
     """The part of each entry's surroundings that an earlier entry of the same run repeats.
 
-    Rows come sorted by core, document and position, and hold whole runs.
+    Rows come sorted by core, document and position.
     """
     start, stop = np.full(len(core), 1 << 30), np.full(len(core), -1)
     source = np.zeros(len(core), np.int64)
@@ -123,8 +123,10 @@ def _copies_in(core: np.ndarray, ids: np.ndarray, at: np.ndarray, around: np.nda
 
 
 def _open_passages(core: np.ndarray, ids: np.ndarray, at: np.ndarray, around: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every whole passage around entries whose run may go on in another block or task."""
+    """The first of each passage around entries whose run may go on in another block or task."""
     for step, rows, passages in _passages(core, around):
+        passages, first = np.unique(passages, return_index=True)
+        rows = rows[first]
         start = (at[rows] - step).astype(np.int32)
         none = pa.nulls(len(rows), pa.int64())
         yield pa.RecordBatch.from_arrays([
@@ -143,9 +145,20 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Compare neighbours in one task's share of the sorted entries, a bounded block at a time.
 
     The first and the last run of the share may go on in another task, and a run
-    longer than a block is never held in memory; these are left open.
+    longer than a block is never held in memory. Such runs are compared within the
+    block, and what is new in it is left open.
     """
     open_core, kept = None, None
+
+    def settle(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        equal = rows[0][1:] == rows[0][:-1]
+        shared = np.append(False, equal) | np.append(equal, False)
+        if shared.any():
+            yield _copies_in(*(column[shared] for column in rows))
+        opened = rows[0] == open_core
+        if opened.any():
+            yield from _open_passages(*(column[opened] for column in rows))
+
     for batch in batches:
         for offset in range(0, batch.num_rows, BLOCK_ROWS):
             rows = _columns(batch.slice(offset, BLOCK_ROWS))
@@ -153,21 +166,17 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 rows = [np.concatenate(pair) for pair in zip(kept, rows)]
             core = rows[0]
             open_core = core[0] if open_core is None else open_core
-            ended = np.searchsorted(core.view(np.int64), core.view(np.int64)[-1])
-            begun = np.searchsorted(core.view(np.int64), open_core.view(np.int64), "right") if core[0] == open_core else 0
-            if min(begun, ended):
-                yield from _open_passages(*(column[:min(begun, ended)] for column in rows))
-            equal = core[1:] == core[:-1]
-            shared = np.append(False, equal) | np.append(equal, False)
-            shared[:begun] = shared[ended:] = False
-            if shared.any():
-                yield _copies_in(*(column[shared] for column in rows))
+            ended = int(np.argmax(core == core[-1]))
+            if ended:
+                yield from settle([column[:ended] for column in rows])
             kept = [column[ended:] for column in rows]
-            if len(kept[0]) >= BLOCK_ROWS or kept[0][0] == open_core:
-                yield from _open_passages(*kept)
-                open_core, kept = kept[0][0], None
+            if len(kept[0]) >= BLOCK_ROWS or core[-1] == open_core:
+                open_core = core[-1]
+                yield from settle(kept)
+                kept = None
     if kept is not None:
-        yield from _open_passages(*kept)
+        open_core = kept[0][0]
+        yield from settle(kept)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
