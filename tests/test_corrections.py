@@ -123,3 +123,19 @@ def test_provider_frames_with_other_headers(spark):
     assert {(r.symbol, r.close) for r in feeds.fetch_each(symbols, fetch).collect()} == {("ONE", 1.5), ("TWO", 1.5)}
     two_level = spark.createDataFrame([(1.0,)], ["('Adj Close', 'ABC.X')"])
     assert feeds.normalise_columns(two_level).columns == ["adj_close"]
+
+
+def test_strict_run_blocks_dates_with_audit_issues(spark, tmp_path):
+    rows = [raw_row("AAA", MON, 1.0, 2.0, 1.0, 1.0, 5.0), raw_row("AAA", TUE, 1.0, 2.0, 1.0, 1.0, 5.0),
+            raw_row("BBB", TUE, 1.0, 2.0, None, 1.0, 5.0), raw_row("AAA", WED, 1.0, 2.0, 1.0, 2.0, 5.0)]
+    raw, warehouse = raw_frame(spark, rows), Warehouse(str(tmp_path / "wh"))
+    gates = spark.createDataFrame([(MON, 1, 0, 1, "ok"), (TUE, 2, 1, 1, "ok"), (WED, 1, 0, 1, "ok"), (THU, 0, 0, 0, "no_symbols")],
+                                  "run_date date, landed_symbols long, rejected long, written long, gate string")
+    expected = spark.createDataFrame([(day, symbol) for day in (MON, TUE, WED, THU) for symbol in ("AAA", "BBB")], "run_date date, symbol string")
+    gated = jobs.audit_gates(gates, quality.raw_audit(expected, raw))
+    found = {r.run_date: (r.issues, r.gate, r.loaded) for r in jobs.strict_run(spark, raw, gated, MON, THU, "strict", warehouse).collect()}
+    assert found == {MON: (0, "ok", 1), TUE: (1, "audit", 0), WED: (0, "ok", 1), THU: (0, "no_symbols", 0)}
+    stored = {r.trade_date: r.prev_close for r in jobs.read_history(spark, warehouse).collect()}
+    assert stored == {MON: None, WED: 1.0}
+    with pytest.raises(jobs.GateFailed):
+        jobs.strict_run(spark, raw, gated.where(f"run_date = date'{TUE}'"), TUE, TUE, "strict", warehouse)

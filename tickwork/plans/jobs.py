@@ -340,14 +340,15 @@ def build_marts(spark: SparkSession, history: DataFrame, meta: DataFrame,
 
 def range_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, start: dt.date,
                    end: dt.date, run_id: str, warehouse: Warehouse,
-                   clock: dt.datetime | None = None) -> DataFrame:
+                   clock: dt.datetime | None = None,
+                   passed: set[dt.date] | None = None) -> DataFrame:
     """Run the whole daily flow over ``[start, end]`` in one job; safe to rerun.
 
     Quarantines bad rows landed in the range, replaces processed and history
     partitions of the range only, rebuilds both marts over all history and
     runs the data tests. Each weekday of the range gets a record in the run log:
-    a success where bars were loaded, a failure otherwise. Returns the history
-    rows of the range.
+    a success for the dates in ``passed`` (by default those that got bars), a
+    failure for the others. Returns the history rows of the range.
     """
     started = run_clock(clock)
     days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
@@ -359,7 +360,8 @@ def range_backfill(spark: SparkSession, raw: DataFrame, meta: DataFrame, start:
     except Exception:
         record_runs(spark, warehouse, days, run_id, "failed", started, run_clock())
         raise
-    filled = {r[0] for r in loaded.select("trade_date").distinct().collect()}
+    filled = passed if passed is not None else {
+        r[0] for r in loaded.select("trade_date").distinct().collect()}
     for state, dates in (("success", filled.intersection(days)), ("failed", set(days) - filled)):
         record_runs(spark, warehouse, sorted(dates), run_id, state, started, run_clock())
     return loaded
@@ -561,3 +563,43 @@ def daily_run(spark: SparkSession, raw: DataFrame, lists: DataFrame, meta: DataF
     return spark.createDataFrame([tuple(summary[k] for k in (
         "run_date", "is_trading_day", "ingested", "failed", "issues", "rejected", "written",
         "gate", "loaded"))], DAILY_RUN_SCHEMA)
+
+
+def audit_gates(gates: DataFrame, audit: DataFrame, max_issues: int = 0) -> DataFrame:
+    """Row-count gates with the raw audit as one more gate.
+
+    ``gates`` comes from :func:`tickwork.operators.quality.row_count_gates` and
+    ``audit`` from :func:`tickwork.operators.quality.raw_audit`. Files without rows
+    are no issue here. ``loaded`` is what a run loads for the date.
+    """
+    issues = (audit.where("issue != 'no_rows'").groupBy(F.col("landing_date").alias("run_date"))
+              .agg(F.count("*").alias("issues")))
+    gate = (F.when(F.col("gate") == "no_symbols", "no_symbols")
+            .when(F.col("issues") > max_issues, "audit").otherwise(F.col("gate")))
+    return (gates.join(issues, "run_date", "left").na.fill(0, ["issues"]).withColumn("gate", gate)
+            .select("run_date", "landed_symbols", "issues", "gate",
+                    F.when(F.col("gate") == "ok", F.col("written")).otherwise(0).alias("loaded")))
+
+
+def strict_run(spark: SparkSession, raw: DataFrame, gated: DataFrame, start: dt.date, end: dt.date,
+               run_id: str, warehouse: Warehouse, clock: dt.datetime | None = None) -> DataFrame:
+    """Load the dates of ``[start, end]`` that pass every gate of ``gated``; leave the others as stored.
+
+    Bad rows are quarantined for all dates. Features come from all clean bars, so a
+    blocked date does not change its neighbours. Raises :class:`GateFailed` when a
+    single date is asked for and blocked. Returns ``gated``, from :func:`audit_gates`.
+    """
+    apply_defaults(spark)
+    gated = gated.checkpoint(eager=True)
+    classified = _classified(raw, start, end)
+    storage.replace_partitions(_quarantine_rows(classified, start, end), warehouse.quarantine,
+                               "landing_date", start, end, sort_cols=["symbol"])
+    passed = [r[0] for r in gated.where("gate = 'ok'").select("run_date").collect()]
+    if start == end and not passed:
+        raise GateFailed(f"{start} is blocked: {gated.first()}")
+    if passed:
+        storage.ensure_store(spark, warehouse.history, HISTORY_SCHEMA, "trade_date")
+        rows = (_processed_rows(classified, start, end, clock).where(F.col("trade_date").isin(passed))
+                .withColumn("pipeline_run_id", F.lit(run_id)).select(*schemas.HISTORY_COLUMNS))
+        storage.replace_partitions(rows, warehouse.history, "trade_date", sort_cols=["symbol"], owned=passed)
+    return gated

@@ -149,3 +149,30 @@ def row_count_gates(spark: SparkSession, root: str, start: dt.date | None = None
     return quality.row_count_gates(
         run_dates, summary, bars.quarantine_from_classified(classified),
         bars.bar_features(bars.clean_from_classified(classified), 1))
+
+
+def strict_run(spark: SparkSession, root: str, start: dt.date | None = None,
+               end: dt.date | None = None, max_issues: int = 0) -> DataFrame:
+    """Run a range of dates with the raw audit as a blocking gate; one row per run date."""
+    raw = tables.raw_bars(spark, root)
+    if start is None or end is None:
+        start, end = inputs.landing_bounds(raw)
+    audit = quality.raw_audit(inputs.expected_symbols(spark, root, start, end), raw)
+    gated = jobs.audit_gates(row_count_gates(spark, root, start, end), audit, max_issues)
+    return jobs.strict_run(spark, raw, gated, start, end, _run_id("strict", end), new_warehouse(spark))
+
+
+def run_log(spark: SparkSession, root: str, start: dt.date | None = None,
+            end: dt.date | None = None) -> DataFrame:
+    """Run a range of dates (by default the logged ones) and return the records it adds to the log."""
+    runs = tables.pipeline_runs(spark, root)
+    if start is None or end is None:
+        start, end = runs.agg(F.min("logical_date"), F.max("logical_date")).first()
+    gates = row_count_gates(spark, root, start, end).where("gate = 'ok'").select("run_date").collect()
+    warehouse = new_warehouse(spark)
+    runs.write.parquet(warehouse.run_log)
+    run_id = f"range__{dt.datetime.now(dt.timezone.utc).isoformat()}"
+    jobs.range_backfill(spark, tables.raw_bars(spark, root), tables.symbol_meta(spark, root), start, end,
+                        run_id, warehouse, passed={row[0] for row in gates})
+    return (spark.read.parquet(warehouse.run_log).where(F.col("run_id").startswith(run_id))
+            .select("logical_date", "run_id", "run_type", "state", "started_at", "ended_at"))
