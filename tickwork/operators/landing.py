@@ -92,7 +92,8 @@ def row_fates(raw: DataFrame) -> DataFrame:
     newest = F.max("landing_date").over(Window.partitionBy("symbol", "date"))
     replaced = F.col("date").isNotNull() & (F.col("landing_date") < newest)
     delivered = (current.select("landing_date", "copies", replaced.alias("replaced")).groupBy("landing_date")
-                 .agg(F.sum("copies").alias("current"), F.sum(F.when(F.col("replaced"), F.col("copies")).otherwise(0)).alias("old_landing")))
+                 .agg(F.sum("copies").alias("current"),
+                      F.sum(F.when(F.col("replaced"), F.col("copies")).otherwise(0)).alias("old_landing")))
     kept = F.size("reasons") == 0
     staged = F.coalesce(rolling.staging_condition(), F.lit(False))
     resolved = (bars.resolved_rows(current).withColumn("reasons", bars.reasons_column()).groupBy("landing_date")
