@@ -40,7 +40,8 @@ HELD_OUT_FOLDS = 3
 MAX_CACHED_WORDS = 300_000
 
 SECOND_PERSON = frozenset(
-    "you your yours yourself u ur du dich dir dein deine tu te ti toi ton ta tes vous votre tú tus usted ustedes vosotros".split())
+    "you your yours yourself u ur du dich dir dein deine tu te ti toi ton ta tes vous votre tú tus usted "
+    "ustedes vosotros".split())
 # Digits and signs that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 
