@@ -87,11 +87,13 @@ class LanguageModel:
 
 
 def sample_per_language(docs: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """About ``size`` texts of each ``lang``, or all where there are fewer."""
+    """About ``size`` texts of each ``lang``, or all where there are fewer.
+
+    The totals have one row per language, so they are broadcast and no text is shuffled.
+    """
     totals = docs.groupBy("lang").agg(F.count("*").alias("texts"))
-    chosen = docs.select("doc_id", "lang").join(totals, "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("texts") < F.lit(size) * 1_000_003)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(F.broadcast(totals), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("texts") < F.lit(size) * 1_000_003).drop("texts")
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:

@@ -41,14 +41,15 @@ def share_of_letters(pattern: str) -> Column:
 
 def default_rules() -> list[Rule]:
     """Limits in common use for web text."""
-    with_letter = F.size(F.filter("words", lambda word: word.rlike(r"\p{L}")))
+    blank = r"\x20\x09-\x0D"
+    without_letter = F.regexp_count("text", F.lit(rf"(?<![^{blank}])[^\p{{L}}{blank}]+(?![^{blank}])"))
     lines = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHARACTER)))
     ellipses = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"(\.\.\.|…)\s*$")))
     return [
         Rule("symbols", F.col("n_symbols") * 10 > F.col("n_words")),
         Rule("word_length", ~(F.col("word_chars") / F.col("n_words")).between(2, 15)),
         Rule("repeated_lines", F.col("n_dup_lines") * 10 > lines * 3),
-        Rule("words_without_letters", with_letter * 10 < F.col("n_words") * 7),
+        Rule("words_without_letters", without_letter * 10 > F.col("n_words") * 3),
         Rule("capitals", share_of_letters(r"\p{Lu}") > 0.5),
         Rule("ellipses", ellipses * 10 > lines * 3),
     ]
@@ -62,8 +63,10 @@ def count_features(docs: DataFrame) -> DataFrame:
     are compared as 64-bit hashes, sorted so that equal ones become neighbours.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     base = docs.select(F.col("doc_id").cast("long"), text.alias("text")).select(
-        "doc_id", "text", F.filter(F.split("text", f"{BLANKS}+"), lambda word: word != "").alias("words"))
+        "doc_id", "text", F.when(trimmed != "", F.split(trimmed, f"{BLANKS}+")).otherwise(
+            F.array().cast("array<string>")).alias("words"))
     windows = F.when(F.size("words") >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW),
         lambda at: F.xxhash64(*(F.get("words", at + step) for step in range(WINDOW))))).otherwise(
