@@ -123,7 +123,7 @@ def popular_ngrams(docs: DataFrame, ngram: int = NGRAM) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts, texts = NOTHING, np.zeros(0, np.int64), 0
-        for part in text_slices(batches, limit=16_000_000):
+        for part in text_slices(batches, limit=8_000_000):
             own = np.concatenate([NOTHING, *shingle_sets(hash_words(part.column("text")), ngram)])
             texts += part.num_rows
             own, new = np.unique(own, return_counts=True)

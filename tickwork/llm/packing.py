@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.llm.batches import text_slices
-from tickwork.llm.tokenizing import encoder_for, read_tokenizer
+from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
 
 MAX_LENGTH = 1024
 END_OF_DOCUMENT = 0
@@ -60,7 +60,7 @@ def pack(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH,
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
+        encoder = WordCachingEncoder(definition.value)
         sequence = TaskContext.get().partitionId() << 40
         for part in text_slices(batches, limit=ENCODED_BYTES):
             ids, cuts = encoder.encode(part.column("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwork.llm.batches import text_slices
-from tickwork.llm.tokenizing import encoder_for, read_tokenizer
+from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
 from tickwork.session import scratch_path
 from tickwork.sources.storage import read_store
 
@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, name: str, tokenizer: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
+        encoder = WordCachingEncoder(definition.value)
         for part in text_slices(batches):
             _, cuts = encoder.encode(part.column("text"))
             yield pa.RecordBatch.from_arrays(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tickwork.llm.word_hashes import IS_WORD, text_bytes
 # Texts can be cut there without changing ids.
 IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
 ENDS_ALNUM = np.array([code < 128 and code != ord("'") for code in range(256)]) & ~IS_ALNUM & IS_WORD
-MAX_CACHED_WORDS = 1_500_000  # about 300 MB
+MAX_CACHED_WORDS = 500_000  # about 100 MB
 WORDS_PER_CALL = 1024
 # A chunk with one of these in its first two places is encoded on its own: its
 # blanks would run into the line break before it.
@@ -33,10 +34,13 @@ def read_tokenizer(file_name: str, folder: str | None = None) -> str:
 
 
 class WordCachingEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; keeps a bounded word cache."""
+    """Encodes texts to little-endian unsigned 32-bit ids; keeps a bounded word cache.
+
+    Make one for each task: the cache goes with it, while the worker keeps the tokenizer.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _tokenizer(definition)
         self.known: dict[str, bytes] = {}
         self.line_break, = self._ids("\n")
 
@@ -78,13 +82,6 @@ class WordCachingEncoder:
         return ids, np.append(0, ends)[np.searchsorted(cuts, begins)]
 
 
-_encoders: dict[int, WordCachingEncoder] = {}
-
-
-def encoder_for(definition: str) -> WordCachingEncoder:
-    """This worker's encoder, kept between tasks so that its word cache stays warm."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordCachingEncoder(definition)
-    return _encoders[key]
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
