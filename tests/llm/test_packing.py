@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tickwork.llm import packing
-from tickwork.llm.tokenizing import read_tokenizer
+from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
 
 TEXTS = ["", None, "one", "It's rock'n'roll, don't_stop __''s  \x1c!!  12abc\r\n\n  end ", "naïve café — 東京 ab́c !_a's",
          "word " * 3000, "tab\tand  two  blanks", "same", "same"]
@@ -32,6 +33,14 @@ def test_pieces_rebuild_each_document(spark, definition):
         assert {(row.doc_tokens, row.offset) for row in own} == {(len(ids), 0)}
 
 
+def test_words_that_join_a_line_break_leave_others_their_ids(definition):
+    tokenizer = Tokenizer.from_str(definition)
+    words = ["one", "\u00a0\u00a0indented", "two", "three"]
+    ids, cuts = WordCachingEncoder(definition).encode(pa.array(words))
+    for word, start, stop in zip(words, cuts[:-1], cuts[1:]):
+        assert ids[start:stop].tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark, definition):
     docs = spark.createDataFrame([(7, "a b"), (7, "a b"), (None, "a b")], "doc_id long, text string")
     rows = packing.pack(docs, definition).collect()

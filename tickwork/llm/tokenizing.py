@@ -45,15 +45,22 @@ class WordCachingEncoder:
         self.line_break, = self._ids("\n")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at once with a line break after each to tell their ids apart."""
+        """Encode new words, many at once with a line break after each to tell their ids apart.
+
+        Where a line break has joined a word, the words of that call are encoded one by one.
+        """
         plain = [word for word in words if word[0] not in EDGES[1:] and word[1:2] not in EDGES]
+        single = set(words).difference(plain)
         for at in range(0, len(plain), WORDS_PER_CALL):
             part = plain[at:at + WORDS_PER_CALL]
             ids = np.array(self._ids("\n".join(part) + "\n"), "<u4")
             ends = np.flatnonzero(ids == self.line_break)
+            if len(ends) != len(part):
+                single.update(part)
+                continue
             coded, stops = ids.tobytes(), (ends * 4).tolist()
             self.known.update(zip(part, [coded[a:b] for a, b in zip([0, *(stop + 4 for stop in stops)], stops)]))
-        for word in set(words).difference(plain):
+        for word in single:
             self.known[word] = np.array(self._ids(word), "<u4").tobytes()
 
     def _ids(self, text: str) -> list[int]:
