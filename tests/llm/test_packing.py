@@ -11,7 +11,9 @@ from tickwork.llm import packing
 from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
 
 TEXTS = ["", None, "one", "It's rock'n'roll, don't_stop __''s  \x1c!!  12abc\r\n\n  end ", "naïve café — 東京 ab́c !_a's",
-         "word " * 3000, "tab\tand  two  blanks", "same", "same"]
+         "word " * 3000, "tab\tand  two  blanks", "same", "same",
+         "list\n\u00a0\u00a0indented\n\u00a0\nend", "a \u00a0 \u00a0 b", "\u3000wide\u2003 \u2003", "\u00a0",
+         "one<|endoftext|>two <|endoftext|>\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +38,18 @@ def test_pieces_rebuild_each_document(spark, definition):
 def test_words_that_join_a_line_break_leave_others_their_ids(definition):
     tokenizer = Tokenizer.from_str(definition)
     words = ["one", "\u00a0\u00a0indented", "two", "three"]
-    ids, cuts = WordCachingEncoder(definition).encode(pa.array(words))
-    for word, start, stop in zip(words, cuts[:-1], cuts[1:]):
-        assert ids[start:stop].tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+    encoder = WordCachingEncoder(definition)
+    encoder._learn(words)
+    for word in words:
+        assert np.frombuffer(encoder.known[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_texts_encoded_whole_keep_their_place(definition):
+    tokenizer = Tokenizer.from_str(definition)
+    for texts in (TEXTS, TEXTS[::-1], TEXTS[-2:]):
+        ids, cuts = WordCachingEncoder(definition).encode(pa.array(texts))
+        for text, start, stop in zip(texts, cuts[:-1], cuts[1:], strict=True):
+            assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark, definition):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickwork.llm.word_hashes import IS_WORD, text_bytes
@@ -14,7 +16,8 @@ from tickwork.llm.word_hashes import IS_WORD, text_bytes
 # A byte-level tokenizer never joins characters across the start of a run of
 # blanks, nor across the end of a run of letters and digits, except where an
 # apostrophe follows (contractions), nor across the end of a single line break.
-# Texts can be cut there without changing ids.
+# Texts can be cut there without changing ids, unless they hold blanks beyond ASCII,
+# which run on into others, or an added token such as an end-of-text mark.
 IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
 ENDS_ALNUM = np.array([code < 128 and code != ord("'") for code in range(256)]) & ~IS_ALNUM & IS_WORD
 MAX_CACHED_WORDS = 500_000  # about 100 MB
@@ -22,6 +25,7 @@ WORDS_PER_CALL = 1024
 # A chunk with one of these in its first two places is encoded on its own: its
 # blanks would run into the line break before it.
 EDGES = " \t\n\r\f\v"
+WIDE_BLANKS = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
@@ -43,6 +47,8 @@ class WordCachingEncoder:
         self.tokenizer = _tokenizer(definition)
         self.known: dict[str, bytes] = {}
         self.line_break, = self._ids("\n")
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([WIDE_BLANKS, *added])
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many at once with a line break after each to tell their ids apart.
@@ -68,6 +74,18 @@ class WordCachingEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each begin and the last end."""
+        uncut = pc.fill_null(pc.match_substring_regex(texts, self.uncut), False)
+        rows = np.flatnonzero(uncut)
+        if not len(rows):
+            return self._encode_words(texts)
+        ids, cuts = self._encode_words(pc.if_else(uncut, "", texts))
+        whole = [np.array(self._ids(text), "<u4") for text in texts.take(pa.array(rows)).to_pylist()]
+        sizes = np.diff(cuts)
+        sizes[rows] = [len(own) for own in whole]
+        return np.insert(ids, np.repeat(cuts[rows], sizes[rows]), np.concatenate(whole)), np.append(0, np.cumsum(sizes))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, for texts that can be cut into words."""
         data, begins = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (IS_WORD[data[:-1]] & ~IS_WORD[data[1:]]) | (IS_ALNUM[data[:-1]] & ENDS_ALNUM[data[1:]])
