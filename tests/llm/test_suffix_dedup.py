@@ -67,6 +67,18 @@ def test_cutting_keeps_first_occurrences_and_all_columns(spark):
     assert list(rows[0].asDict()) == docs.columns
 
 
+@pytest.mark.parametrize("block", [50_000, 7])
+def test_repeated_rows_are_no_copies_of_themselves(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_ROWS", block)
+    first, passage = (" ".join(f"{letter}{i}" for i in range(90)) for letter in "ab")
+    texts = [first, f"{passage} {passage}", f"new {first}"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts) for _ in range(3)], "doc_id long, text string")
+    rows = suffix_dedup.repeated_passages(docs).collect()
+    assert sorted(tuple(row) for row in rows) == [(1, 90, 90, 1, 0), (2, 1, 90, 0, 0)]
+    kept = suffix_dedup.without_repeats(docs).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.text.strip()) for row in kept] == [(0, first)] * 3 + [(1, passage)] * 3 + [(2, "new")] * 3
+
+
 def test_nothing_to_find(spark):
     docs = spark.createDataFrame([(None, "a " * 200), (1, None)], "doc_id long, text string")
     assert suffix_dedup.repeated_passages(docs).count() == 0

@@ -103,7 +103,8 @@ def _passages(core: np.ndarray, around: np.ndarray) -> Iterator[tuple[int, np.nd
 def _copies_in(core: np.ndarray, ids: np.ndarray, at: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
     """The part of each entry's surroundings that an earlier entry of the same run repeats.
 
-    Rows come sorted by core, document and position.
+    Rows come sorted by core, document and position. Entries of the same place, from a
+    document that occurs in several rows, are no copies of each other.
     """
     start, stop = np.full(len(core), 1 << 30), np.full(len(core), -1)
     source = np.zeros(len(core), np.int64)
@@ -111,6 +112,8 @@ def _copies_in(core: np.ndarray, ids: np.ndarray, at: np.ndarray, around: np.nda
         order = np.argsort(passages, kind="stable")
         same = np.flatnonzero(passages[order[1:]] == passages[order[:-1]])
         later, earlier = rows[order[same + 1]], rows[order[same]]
+        moved = (ids[later] != ids[earlier]) | (at[later] != at[earlier])
+        later, earlier = later[moved], earlier[moved]
         start[later] = np.minimum(start[later], at[later] - step)
         stop[later] = np.maximum(stop[later], at[later] - step + MIN_WORDS)
         source[later] = earlier
