@@ -135,7 +135,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). One
     document in five is held out: its label is never learned. ``predicted`` is 1 from
     a score of 0.3. Empty and null texts are scored by their zero statistics,
-    repeated rows alike, and without labels every score is 0.
+    repeated rows alike. Scores are not calibrated where too few labels are known to
+    set some aside for that. Without labels every score is 0 and ``predicted`` is null.
     """
     checkpoint_root(docs.sparkSession)
     described = document_statistics(docs).checkpoint()
@@ -144,11 +145,16 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = described.join(known, "doc_id").checkpoint()
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
     model = fit_ridge(labelled.where(~calibrating).select("statistics", "label"))
-    raw = _raw_score(model)
-    isotonic: IsotonicRegressionModel | None = fit_isotonic(labelled.where(calibrating).select(raw.alias("raw"), "label"))
-    scored = calibrated(described.select("doc_id", raw.alias("raw")), isotonic)
+    isotonic: IsotonicRegressionModel | None = None
+    if model is None:
+        model = fit_ridge(labelled.select("statistics", "label"))
+    else:
+        isotonic = fit_isotonic(labelled.where(calibrating).select(_raw_score(model).alias("raw"), "label"))
+    scored = described.select("doc_id", _raw_score(model).alias("raw"))
+    scored = scored.withColumn("score", F.col("raw")) if isotonic is None else calibrated(scored, isotonic)
+    accepted = F.lit(None) if model is None else F.col("score") >= ACCEPTED
     return scored.select("doc_id", F.coalesce(fold("doc_id", HELD_OUT_FOLDS) == 0, F.lit(False)).alias("held_out"),
-                         "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+                         "score", accepted.cast("int").alias("predicted"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
