@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tickwork.llm.word_hashes import IS_WORD, text_bytes
@@ -20,6 +22,7 @@ from tickwork.llm.word_hashes import IS_WORD, text_bytes
 # which run on into others, or an added token such as an end-of-text mark.
 IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
 ENDS_ALNUM = np.array([code < 128 and code != ord("'") for code in range(256)]) & ~IS_ALNUM & IS_WORD
+BLANK = "\u2581"  # stands for a blank in SentencePiece vocabularies
 MAX_CACHED_WORDS = 500_000  # about 100 MB
 WORDS_PER_CALL = 1024
 # A chunk with one of these in its first two places is encoded on its own: its
@@ -33,7 +36,12 @@ def read_tokenizer(file_name: str, folder: str | None = None) -> str:
 
     Spark's driver reads the file once and ships its text, so workers need no copy.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), encoding="utf-8") as file:
+    return read_model(file_name, folder).decode()
+
+
+def read_model(file_name: str, folder: str | None = None) -> bytes:
+    """Like ``read_tokenizer``, for a model file that isn't text."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), "rb") as file:
         return file.read()
 
 
@@ -41,15 +49,24 @@ class WordCachingEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; keeps a bounded word cache.
 
     Make one for each task: the cache goes with it, while the worker keeps the tokenizer.
+    With ``marks_as_text`` the names of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+    def __init__(self, definition: str, marks_as_text: bool = False):
+        self.tokenizer = _tokenizer(definition, marks_as_text)
         self.known: dict[str, bytes] = {}
         self.line_break, = self._ids("\n")
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.uncut = "|".join([WIDE_BLANKS, *added])
 
+    @staticmethod
+    def _word_starts(data: np.ndarray) -> np.ndarray:
+        """Whether a text can be cut before each byte, and after the last."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (IS_WORD[data[:-1]] & ~IS_WORD[data[1:]]) | (IS_ALNUM[data[:-1]] & ENDS_ALNUM[data[1:]])
+        cut[2:-1] |= IS_WORD[data[:-2]] & (data[1:-1] == ord("\n")) & IS_WORD[data[2:]]
+        return cut
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many at once with a line break after each to tell their ids apart.
 
@@ -87,16 +104,14 @@ class WordCachingEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode``, for texts that can be cut into words."""
         data, begins = text_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (IS_WORD[data[:-1]] & ~IS_WORD[data[1:]]) | (IS_ALNUM[data[:-1]] & ENDS_ALNUM[data[1:]])
-        cut[2:-1] |= IS_WORD[data[:-2]] & (data[1:-1] == ord("\n")) & IS_WORD[data[2:]]
+        cut = self._word_starts(data)
         cut[begins] = True
         cuts = np.flatnonzero(cut)
         chunks = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
         words, places = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
+            self.known = {" ": self.known[" "]} if " " in self.known else {}
         self._learn([word for word in words if word not in self.known])
         coded = [self.known[word] for word in words]
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
@@ -107,6 +122,37 @@ class WordCachingEncoder:
         return ids, np.append(0, ends)[np.searchsorted(cuts, begins)]
 
 
+class PieceEncoder(WordCachingEncoder):
+    """The same for a SentencePiece model whose pieces hold blanks only at their start.
+
+    Texts come with the blank that the model puts before them.
+    """
+
+    def __init__(self, model: bytes):
+        self.model = _pieces(model)
+        self.known: dict[str, bytes] = {" ": np.array([self.model.piece_to_id(BLANK)], "<u4").tobytes()}
+
+    @staticmethod
+    def _word_starts(data: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (data[:-1] != ord(" ")) & (data[1:] == ord(" "))
+        return cut
+
+    def _learn(self, words: list[str]) -> None:
+        for word, ids in zip(words, self.model.encode([word[1:] for word in words], num_threads=1)):
+            self.known[word] = array("I", ids).tobytes()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode_words(texts)
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str, marks_as_text: bool = False) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = marks_as_text
+    return tokenizer
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+def _pieces(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
