@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tickwork.llm import ngram_join
+from tickwork.llm import ngram_join, set_tiles
 from tickwork.llm.components import connected_components
 
 
@@ -20,8 +20,8 @@ def shingles(text: str | None, size: int = 3) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-def expected_groups(texts: list[str | None], percent: int = 90) -> list[tuple[int, int]]:
-    sets = [shingles(text) for text in texts]
+def expected_groups(texts: list[str | None], percent: int = 90, size: int = 3) -> list[tuple[int, int]]:
+    sets = [shingles(text, size) for text in texts]
     group = list(range(len(texts)))
     for i, one in enumerate(sets):
         for j in range(i):
@@ -51,7 +51,7 @@ def make_texts(seed: int) -> list[str | None]:
 def test_groups_equal_brute_force(spark, seed, monkeypatch):
     texts = make_texts(seed)
     if seed == 2:  # tiles of several blocks
-        monkeypatch.setattr(ngram_join, "TILE_SETS", 2)
+        monkeypatch.setattr(set_tiles, "TILE_SETS", 2)
     docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, component_id int")
     rows = {row.doc_id: (row.n_shingles, row.component_id) for row in ngram_join.near_duplicate_groups(docs).collect()}
     assert [rows[i] for i in range(len(texts))] == expected_groups(texts)

@@ -8,11 +8,8 @@ threshold. The join loses no link and never forms all pairs of a group:
    sets can have differences; two linked sets therefore agree wholly on some part.
    N-grams that very many documents share are left out of the parts.
    Documents that agree on a part are joined through the smallest one that has it.
-2. *Tiles.* The connected documents form a tile, with one document for each
-   distinct set. Large tiles are cut into blocks, and each pair of blocks is a task.
-3. *Bitmaps.* Inside a tile, sets are sorted by size and compared as hashed bitmaps.
-   The bits that one has and the other lacks bound their overlap from above; only
-   pairs that pass are intersected exactly, and only while they are still unconnected.
+2. *Tiles.* The connected documents, one for each distinct set, are compared exactly in
+   tiles banded by size, where bitmaps bound the overlap of two sets (``set_tiles``).
 """
 
 from __future__ import annotations
@@ -27,37 +24,18 @@ from pyspark.sql import functions as F
 
 from tickwork.llm.batches import text_slices
 from tickwork.llm.components import connected_components
-from tickwork.llm.word_hashes import BASE, Words, hash_words, mix
+from tickwork.llm.set_tiles import BAND_GROWTH, linked_groups, shingle_sets
+from tickwork.llm.word_hashes import BASE, hash_words, mix
 from tickwork.session import checkpoint_root
 
 NGRAM = 3
 PERCENT = 90
-BAND_GROWTH = 1.25
-TILE_SETS = 40_000
-TILE_NGRAMS = 12_000_000
-
 POPULAR_SHARE = 0.001
 NOTHING = np.zeros(0, np.uint64)
 
 SIGNATURES_DDL = "doc_id long, n_shingles long, print_a long, print_b long"
 PARTS = pa.schema([("part", pa.int64()), ("doc_id", pa.int64())])
 NEAR = pa.schema([("part", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
-LINKS_DDL = "a long, b long"
-
-
-def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram."""
-    grams = words.ngrams(size)
-    for start, stop in zip(words.cuts[:-1].tolist(), words.cuts[1:].tolist()):
-        if stop - start >= size:
-            own = np.sort(grams[start:stop - size + 1])
-            yield own[np.append(True, own[1:] != own[:-1])]
-        elif stop > start:
-            own = words.hashes[start:stop]
-            powers = np.uint64(BASE) ** np.arange(1, len(own) + 1, dtype=np.uint64)
-            yield mix(np.array([(own * powers).sum() + np.uint64(len(own))], np.uint64))
-        else:
-            yield np.zeros(0, np.uint64)
 
 
 class Bands:
@@ -202,78 +180,6 @@ def documents_near(parts: DataFrame) -> DataFrame:
     return near.where("part is null").select("a", "b").union(joined.select("a", "b"))
 
 
-def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
-    """A bitmap of ``bits`` bits for each set, with a bit for the first digits of each n-gram hash."""
-    table = np.zeros((len(sets), bits // 64), np.uint64)
-    for row, own in zip(table, sets):
-        place = own >> np.uint64(65 - bits.bit_length())
-        np.bitwise_or.at(row, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-    return table
-
-
-def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """A link from each document to the smallest one that it is connected with through links.
-
-    Exact: a pair is left out only if its bitmaps rule it out, or if other links connect it already.
-    """
-    order = np.lexsort((ids, [len(own) for own in sets]))
-    ids, sets = ids[order], [sets[i] for i in order]
-    sizes = np.array([len(own) for own in sets], np.int64)
-    group = np.arange(len(sets))
-    first = 0
-    while first < len(sets):  # one band of sizes at a time, with bitmaps to fit
-        largest = 2 * int(sizes[first])
-        stop = int(np.searchsorted(sizes, largest, "right"))
-        reach = int(np.searchsorted(sizes, largest * 100 // percent, "right"))
-        bitmaps = _bitmaps(sets[first:reach], max(256, 1 << (2 * largest - 1).bit_length()))
-        for i in range(first, stop):
-            end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-            others = i + 1 + np.flatnonzero(group[i + 1:end] != group[i])
-            if not len(others):
-                continue
-            # 100 * overlap >= percent * union, with union = both sizes - overlap
-            needed = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
-            differing = np.bitwise_count(bitmaps[i - first] ^ bitmaps[others - first]).sum(axis=1, dtype=np.int64)
-            passed = sizes[i] + sizes[others] - differing >= 2 * needed
-            for j, need in zip(others[passed].tolist(), needed[passed].tolist()):
-                if group[j] != group[i]:
-                    at = np.minimum(np.searchsorted(sets[i], sets[j]), len(sets[i]) - 1)
-                    if np.count_nonzero(sets[i][at] == sets[j]) >= need:
-                        group[group == group[j]] = group[i]
-        first = stop
-    roots = {}
-    for own, doc_id in zip(group.tolist(), ids.tolist()):
-        roots[own] = min(roots.get(own, doc_id), doc_id)
-    return [(doc_id, roots[own]) for own, doc_id in zip(group.tolist(), ids.tolist()) if doc_id != roots[own]]
-
-
-def _linked(tiles: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """Links found in each tile of ``tiles(tile, doc_id, text)``, whose rows come sorted by tile."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, sets = None, [], []
-
-        def close() -> pa.RecordBatch:
-            found = link_tile(np.array(ids), sets, percent) if len(ids) > 1 else []
-            return pa.RecordBatch.from_arrays(
-                [pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], schema=schema)
-
-        for part in text_slices(batches):
-            own_sets = shingle_sets(hash_words(part.column("text")), ngram)
-            for tile, doc_id, own in zip(part.column("tile").to_pylist(), part.column("doc_id").to_pylist(), own_sets):
-                if tile != now:
-                    if ids:
-                        yield close()
-                    now, ids, sets = tile, [], []
-                ids.append(doc_id)
-                sets.append(own)
-        if ids:
-            yield close()
-
-    return tiles.mapInArrow(compare, LINKS_DDL)
-
-
 def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -286,30 +192,8 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM, percent: int = PE
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(docs, ngram).checkpoint()
-    listed = signed.where("doc_id is not null and n_shingles > 0")
-
     near = connected_components(documents_near(part_rows(docs.where("doc_id is not null"), ngram, percent)))
-
-    # One document for each distinct set; equal sets are copies and need no comparison.
-    prints = ["n_shingles", "print_a", "print_b"]
-    firsts = listed.groupBy(*prints).agg(F.min("doc_id").alias("first"))
-    placed = firsts.join(near, F.col("first") == F.col("node")).select("first", "component", "n_shingles").checkpoint()
-    blocks = placed.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("ngrams")).where(
-        "sets > 1").select("component", F.ceil(F.greatest(
-            F.col("sets") / TILE_SETS, F.col("ngrams") / TILE_NGRAMS)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = placed.join(blocks, "component").select("first", "component", own.alias("own"), other.alias("other")).select(
-        F.col("first").alias("doc_id"),
-        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
-    texts = docs.join(tiles, "doc_id").select("tile", "doc_id", "text")
-    links = _linked(texts.repartition("tile").sortWithinPartitions("tile"), ngram, percent)
-
-    groups = connected_components(links)
-    named = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
-        *prints, F.coalesce("component", "first").alias("component_id"))
-    return signed.join(named, prints, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    return linked_groups(docs, signed, near, ngram, percent)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
