@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -30,6 +31,27 @@ def test_content_without_boilerplate(name):
     assert html.main_text(PAGES[name]) == f"Flood & market\n{LONG} Still.\nShort."
 
 
+@pytest.mark.parametrize("inside", [
+    '<h2 id="market-share">Market share</h2>', '<h2 id="search-for-survivors">Search for survivors</h2>', '<h3 id="comments">Comments</h3>',
+    f'<section id="privacy"><p>{SECOND}</p></section>', f'<section id="cookie-notice-2019"><h2 id="cookies">Cookies</h2><p>{SECOND}</p></section>',
+    f'<div class="story-share-index"><p>{SECOND}</p></div>',
+    '<h2 id="sources">Sources</h2><ul><li><a href="a">Flood records of the upper valley</a></li><li><a href="b">Market rolls, 1890</a></li></ul>',
+    f"<![foo[ x ]]><p>{SECOND}</p>", f"<![if IE]><p>{SECOND}</p><![endif]>", f"<![>{SECOND}", f'<p>{SECOND} <span class="promo">Sale.</span></p>'])
+def test_article_parts_stay(inside):
+    text = html.main_text(f"<nav><a href=x>Home</a></nav><article><h1>Flood</h1><p>{LONG}</p>{inside}<p>{LONG}</p></article>")
+    lines = text.split("\n")
+    assert lines[:2] == ["Flood", LONG] and lines[-1] == LONG
+    words = re.sub("<[^>]*>", " ", inside.replace("[ x ]]>", ">")).split()
+    assert " ".join(lines[2:-1]).split() == words
+
+
+@pytest.mark.parametrize("inside", [
+    '<p><span class="advert">Buy boots now.</span></p>', f'<div class="related-links"><p>{SECOND}</p></div>', f'<div class="ad-slot"><p>{SECOND}</p></div>',
+    f'<section id="comments"><p>{SECOND}</p></section>', f'<div class="newsletter signup-box"><p>{SECOND}</p></div>', "<![", "<![foo[", "<![endif]>"])
+def test_article_boilerplate_goes(inside):
+    assert html.main_text(f"<article><h1>Flood</h1><p>{LONG}</p>{inside}") == f"Flood\n{LONG}"
+
+
 def test_pages_table(spark):
     rows = [(1, "u", PAGES["article"], "x"), (1, "u", PAGES["article"], "x"), (2, None, None, "x"), (3, "u", "", "x"), (None, "u", "<nav>a</nav>", "x"),
             (4, "u", "<article>" + "<div>" * 3000 + f"<p>{LONG}</p>" * 2000, "x"), (5, "u", "<<p>&#0;&bogus; <!", "x")]

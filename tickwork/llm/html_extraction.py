@@ -44,7 +44,15 @@ BOILERPLATE_NAMES = frozenset(
     "copyright disclaimer discussion disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter "
     "notice pager pagination popup privacy promo promoted promotion recommended related replies reply respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar topbar widget".split())
+# Inside an article, names often come from its own headings ("market-share", "privacy"). There a
+# class counts only if boilerplate names and these words make up all of it, and an id only if it is
+# one of ARTICLE_IDS.
+FRAME_WORDS = frozenset("area bar block box button buttons container content inline item items link links list section slot unit wrapper".split())
+ARTICLE_IDS = frozenset("ad ads advert advertisement adverts comment comments disqus newsletter related replies respond sidebar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_WEIGHT = -9
+LINK_COST = 4
+ARTICLE_LINK_COST = 2  # articles list their sources
 MOST_WEIGHT = 4.5  # nested content elements never outweigh boilerplate inside them
 TIE = 0.8
 
@@ -62,7 +70,8 @@ class Block:
     """Text that stands between two block-level tags."""
 
     parent: int
-    weight: float
+    in_article: bool
+    weight: float = -math.inf  # the highest of its pieces: an advert inside a paragraph leaves the paragraph its weight
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -70,16 +79,26 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+def is_boilerplate(tag: str, classes: str, own_id: str, in_article: bool) -> bool:
+    """Whether the names of an element say that it holds boilerplate."""
+    own_id = "" if tag in HEADINGS else own_id
+    if in_article:
+        parts = [set(re.findall(r"[a-z0-9]+", name)) for name in classes.split()]
+        return own_id in ARTICLE_IDS or any(own & BOILERPLATE_NAMES and own <= BOILERPLATE_NAMES | FRAME_WORDS for own in parts)
+    names = set(re.findall(r"[a-z0-9]+", f"{classes} {own_id}"))
+    return bool(names & BOILERPLATE_NAMES) and not (names & CONTENT_NAMES and not names & {"comment", "comments", "ad", "ads"})
+
+
 @lru_cache(maxsize=4096)
-def element_weight(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple[float, bool]:
+def element_weight(tag: str, attributes: tuple[tuple[str, str | None], ...], in_article: bool) -> tuple[float, bool]:
     """What one element says about the text in it, and whether it is hidden."""
     named = dict(attributes)
-    names = set(re.split(r"[^a-z0-9]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower()))
+    classes, own_id = (named.get("class") or "").lower(), (named.get("id") or "").lower().strip()
     weight = ELEMENT_WEIGHTS.get(tag, 0) + ROLE_WEIGHTS.get((named.get("role") or "").lower(), 0)
     if tag not in ("html", "body", "article", "main"):
-        if names & BOILERPLATE_NAMES and not (names & CONTENT_NAMES and not names & {"comment", "comments", "ad", "ads"}):
+        if is_boilerplate(tag, classes, own_id, in_article):
             weight += NAME_WEIGHT
-        elif names & CONTENT_NAMES:
+        elif CONTENT_NAMES.intersection(re.findall(r"[a-z0-9]+", f"{classes} {own_id}")):
             weight += 1
     style = re.sub(r"\s", "", (named.get("style") or "").lower())
     hidden = (tag in HIDDEN or "hidden" in named or (named.get("aria-hidden") or "").lower() == "true"
@@ -122,7 +141,7 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         outer = self.open[-1][0]
-        weight, hidden = element_weight(tag, tuple(attrs))
+        weight, hidden = element_weight(tag, tuple(attrs), outer.in_article)
         if tag == "header" and outer.in_article:
             weight = 0.0
         self.elements += 1
@@ -130,6 +149,11 @@ class BlockParser(HTMLParser):
         in_article = outer.in_article or tag in ("article", "main")
         self.open.append((Element(tag, min(MOST_WEIGHT, outer.weight + weight), outer.hidden or hidden, in_article), self.elements))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a declaration such as ``<![if x]>`` up to its end, or that of the page, as browsers do."""
+        end = self.parse_bogus_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.current = None
@@ -146,16 +170,19 @@ class BlockParser(HTMLParser):
                 return
             depth = next(d for d in range(len(self.open) - 1, -1, -1) if self.open[d][0].tag not in INLINE)
             above = self.open[max(depth - 1, 0)][1]
-            self.current = Block(above, self.open[depth][0].weight)
+            self.current = Block(above, element.in_article)
             self.blocks.append(self.current)
         self.current.pieces.append(data)
+        if not data.isspace():
+            self.current.weight = max(self.current.weight, element.weight)
         if self.links:
             self.current.linked += len(data)
 
 
 def label_costs(block: Block, text: str) -> tuple[float, float]:
     """The costs of calling a block boilerplate and content: negative log-likelihoods."""
-    evidence = (-1 + block.weight - 4 * min(1.0, block.linked / len(text)) + min(2.0, math.log1p(text.count(" ")) / 2)
+    links = (ARTICLE_LINK_COST if block.in_article else LINK_COST) * min(1.0, block.linked / len(text))
+    evidence = (-1 + block.weight - links + min(2.0, math.log1p(text.count(" ")) / 2)
                 + 0.5 * (text[-1] in ".!?…:;\"'»”"))
     evidence = max(-30.0, min(30.0, evidence))
     return math.log1p(math.exp(evidence)), math.log1p(math.exp(-evidence))
