@@ -15,13 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickwork.llm.batches import text_slices
-from tickwork.llm.calibration import calibrated, fit_isotonic, fold
+from tickwork.llm.calibration import calibrated, fit_isotonic, fold, split_for_calibration
 from tickwork.llm.word_hashes import hash_words
 from tickwork.session import checkpoint_root
 
@@ -98,14 +97,12 @@ class FourierRidge:
         return np.clip(self.features(table) @ self.weights, 0, 1)
 
 
-def fit_ridge(labelled: DataFrame) -> FourierRidge | None:
-    """Fit on every row of ``labelled`` (``statistics``, ``label``); None without rows."""
+def fit_ridge(labelled: DataFrame) -> FourierRidge:
+    """Fit on every row of ``labelled`` (``statistics``, ``label``)."""
     columns = [F.col("statistics")[i] for i in range(N_STATISTICS)]
-    moments = labelled.agg(F.count("*"), *(F.avg(c) for c in columns), *(F.stddev_pop(c) for c in columns)).first()
-    if not moments[0]:
-        return None
-    scale = np.array(moments[1 + N_STATISTICS:])
-    model = FourierRidge(np.array(moments[1:1 + N_STATISTICS]), np.where(scale > 1e-9, scale, 1.0))
+    moments = labelled.agg(*(F.avg(c) for c in columns), *(F.stddev_pop(c) for c in columns)).first()
+    scale = np.array(moments[N_STATISTICS:])
+    model = FourierRidge(np.array(moments[:N_STATISTICS]), np.where(scale > 1e-9, scale, 1.0))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
@@ -121,12 +118,27 @@ def fit_ridge(labelled: DataFrame) -> FourierRidge | None:
     return model
 
 
-def _raw_score(model: FourierRidge | None) -> Column:
+def _raw_score(model: FourierRidge) -> Column:
     @F.pandas_udf(DoubleType())
     def predict(statistics: pd.Series) -> pd.Series:
         return pd.Series(model.predict(np.array(statistics.tolist())) if len(statistics) else [], dtype=float)
 
-    return F.lit(0.0) if model is None else predict("statistics")
+    return predict("statistics")
+
+
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """``doc_id`` and ``score`` of every document; None unless labels of both classes can be learned."""
+    checkpoint_root(docs.sparkSession)
+    described = document_statistics(docs).checkpoint()
+    known = labels.where(F.col("quality").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != 0)).select(
+        F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("label"))
+    labelled = described.join(known, "doc_id").checkpoint()
+    if labelled.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
+    training, aside = split_for_calibration(labelled, CALIBRATION_SHARE)
+    model = fit_ridge(training.select("statistics", "label"))
+    isotonic = aside and fit_isotonic(aside.select(_raw_score(model).alias("raw"), "label"))
+    return calibrated(described.select("doc_id", _raw_score(model).alias("raw")), isotonic).select("doc_id", "score")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,26 +147,25 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). One
     document in five is held out: its label is never learned. ``predicted`` is 1 from
     a score of 0.3. Empty and null texts are scored by their zero statistics,
-    repeated rows alike. Scores are not calibrated where too few labels are known to
-    set some aside for that. Without labels every score is 0 and ``predicted`` is null.
+    repeated rows alike. Where labels are too few to set some aside for calibration, scores
+    are those of the regression; where they don't have both classes, every score is 0.
     """
-    checkpoint_root(docs.sparkSession)
-    described = document_statistics(docs).checkpoint()
-    known = labels.where(F.col("quality").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != 0)).select(
-        F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("label"))
-    labelled = described.join(known, "doc_id").checkpoint()
-    calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
-    model = fit_ridge(labelled.where(~calibrating).select("statistics", "label"))
-    isotonic: IsotonicRegressionModel | None = None
-    if model is None:
-        model = fit_ridge(labelled.select("statistics", "label"))
-    else:
-        isotonic = fit_isotonic(labelled.where(calibrating).select(_raw_score(model).alias("raw"), "label"))
-    scored = described.select("doc_id", _raw_score(model).alias("raw"))
-    scored = scored.withColumn("score", F.col("raw")) if isotonic is None else calibrated(scored, isotonic)
-    accepted = F.lit(None) if model is None else F.col("score") >= ACCEPTED
+    scored = _scored(docs, labels)
+    if scored is None:
+        scored = docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"))
     return scored.select("doc_id", F.coalesce(fold("doc_id", HELD_OUT_FOLDS) == 0, F.lit(False)).alias("held_out"),
-                         "score", accepted.cast("int").alias("predicted"))
+                         "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def rejected_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents whose every text is of low quality.
+
+    Without labels of both classes nothing tells good documents from others, so none is rejected.
+    """
+    scored = _scored(docs, labels)
+    if scored is None:
+        return docs.select("doc_id").limit(0)
+    return scored.groupBy("doc_id").agg(F.max("score").alias("score")).where(F.col("score") < ACCEPTED).select("doc_id")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.llm.batches import text_slices
-from tickwork.llm.calibration import calibrated, fit_isotonic, fold
+from tickwork.llm.calibration import calibrated, fit_isotonic, fold, split_for_calibration
 from tickwork.session import checkpoint_root
 
 SAMPLE_DOCS = 20_000
@@ -157,7 +157,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored). One
     document in three is held out: its label is never learned. ``predicted`` is 1 from
     a score of 0.7. Null and empty texts are scored by their zero features, and
-    repeated rows alike. Where the labels do not have both classes, every score is 0.
+    repeated rows alike. Where the labels do not have both classes, every score is 0; where
+    they are too few to set some aside for calibration, scores are those of the trees.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -169,10 +170,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     lexicon = learn_lexicon(sample)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     learned = assembler.transform(text_features(sample, lexicon)).select("doc_id", "label", "features").coalesce(4).checkpoint()
-    calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_SHARE)) == 0
-    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, seed=7).fit(learned.where(~calibrating))
+    training, aside = split_for_calibration(learned, CALIBRATION_SHARE)
+    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, seed=7).fit(training)
     raw = vector_to_array("probability")[1].alias("raw")
-    isotonic = fit_isotonic(trees.transform(learned.where(calibrating)).select(raw, "label"))
+    isotonic = aside and fit_isotonic(trees.transform(aside).select(raw, "label"))
     described = assembler.transform(text_features(docs, lexicon))
     return calibrated(trees.transform(described).select("doc_id", raw), isotonic).select(
         "doc_id", held_out, "score", (F.col("score") >= LEARNED).cast("int").alias("predicted"))
