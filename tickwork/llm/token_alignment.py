@@ -13,7 +13,6 @@ join, whose keys are rare and therefore spread well.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -26,13 +25,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickwork.llm.batches import text_slices
-from tickwork.llm.tokenizing import BLANK, PieceEncoder, WordCachingEncoder, read_model, read_tokenizer
+from tickwork.llm.tokenizing import (
+    BLANK, PieceEncoder, WordCachingEncoder, byte_level_tokens, read_model, read_tokenizer)
 from tickwork.llm.word_hashes import text_bytes
 from tickwork.session import scratch_path
 
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 COMMON_LINKS = 1_000_000  # about 50 MB on each executor
+ALIGNED_BYTES = 1_000_000
 
 ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
@@ -59,22 +60,6 @@ class TokenBytes:
         return self.data[np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def byte_level_tokens(definition: str) -> list[bytes]:
-    """Token bytes of a byte-level tokenizer, which writes each byte as one printable character.
-
-    Printable bytes stand for themselves; the others are numbered from character 256 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    ids = json.loads(definition)["model"]["vocab"]
-    tokens = [b""] * (max(ids.values()) + 1)
-    for token, number in ids.items():
-        if all(character in byte_of for character in token):
-            tokens[number] = bytes(byte_of[character] for character in token)
-    return tokens
-
-
 def piece_tokens(model: bytes) -> list[bytes]:
     """Token bytes of a SentencePiece model; control pieces have none."""
     pieces = SentencePieceProcessor(model_proto=model)
@@ -151,7 +136,7 @@ def align(docs: DataFrame, tokenizer_a: str, model_b: bytes) -> DataFrame:
         encode_a, encode_b = WordCachingEncoder(definition, marks_as_text=True).encode, PieceEncoder(model).encode
         bytes_a, bytes_b = TokenBytes.of(byte_level_tokens(definition)), TokenBytes.of(piece_tokens(model))
         table = id_texts(max(len(bytes_a.sizes), len(bytes_b.sizes)))
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=ALIGNED_BYTES):
             texts = part.column("text")
             texts = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", texts, ""))
             data, begins = text_bytes(texts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tickwork.llm.word_hashes import IS_WORD, text_bytes
@@ -23,8 +25,11 @@ from tickwork.llm.word_hashes import IS_WORD, text_bytes
 IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
 ENDS_ALNUM = np.array([code < 128 and code != ord("'") for code in range(256)]) & ~IS_ALNUM & IS_WORD
 BLANK = "\u2581"  # stands for a blank in SentencePiece vocabularies
-MAX_CACHED_WORDS = 500_000  # about 100 MB
+MAX_CACHED_WORDS = 200_000  # about 40 MB
 WORDS_PER_CALL = 1024
+# Words of these characters fall apart alike in every library, whatever version of Unicode it knows.
+COMMON_LETTERS = re.compile("[\x00-\x7f\u00a1-\u024f]*")
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A chunk with one of these in its first two places is encoded on its own: its
 # blanks would run into the line break before it.
 EDGES = " \t\n\r\f\v"
@@ -39,6 +44,22 @@ def read_tokenizer(file_name: str, folder: str | None = None) -> str:
     return read_model(file_name, folder).decode()
 
 
+def byte_level_tokens(definition: str) -> list[bytes]:
+    """Token bytes of a byte-level tokenizer, which writes each byte as one printable character.
+
+    Printable bytes stand for themselves; the others are numbered from character 256 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    ids = json.loads(definition)["model"]["vocab"]
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        if all(character in byte_of for character in token):
+            tokens[number] = bytes(byte_of[character] for character in token)
+    return tokens
+
+
 def read_model(file_name: str, folder: str | None = None) -> bytes:
     """Like ``read_tokenizer``, for a model file that isn't text."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), "rb") as file:
@@ -54,6 +75,7 @@ class WordCachingEncoder:
 
     def __init__(self, definition: str, marks_as_text: bool = False):
         self.tokenizer = _tokenizer(definition, marks_as_text)
+        self.by_rank = _by_rank(definition)
         self.known: dict[str, bytes] = {}
         self.line_break, = self._ids("\n")
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -71,7 +93,12 @@ class WordCachingEncoder:
         """Encode new words, many at once with a line break after each to tell their ids apart.
 
         Where a line break has joined a word, the words of that call are encoded one by one.
+        Words of common letters take a faster way, if the tokenizer allows it.
         """
+        if self.by_rank:
+            common = set(filter(COMMON_LETTERS.fullmatch, words))
+            self.known.update((word, array("I", self.by_rank.encode_ordinary(word)).tobytes()) for word in common)
+            words = [word for word in words if word not in common]
         plain = [word for word in words if word[0] not in EDGES[1:] and word[1:2] not in EDGES]
         single = set(words).difference(plain)
         for at in range(0, len(plain), WORDS_PER_CALL):
@@ -153,6 +180,25 @@ def _tokenizer(definition: str, marks_as_text: bool = False) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _by_rank(definition: str) -> Encoding | None:
+    """The same tokenizer for a library that encodes short words several times faster.
+
+    It merges the pair with the smallest id first, so ids must follow the order of merges. None if
+    they don't, or if the tokenizer isn't a plain byte-level one.
+    """
+    parts = json.loads(definition)
+    ids, merges = parts["model"].get("vocab", {}), parts["model"].get("merges", [])
+    split = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+        return None
+    joined = ("".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges)
+    if not all(ids[token] == 256 + number for number, token in enumerate(joined)):
+        return None
+    ranks = {token: number for number, token in enumerate(byte_level_tokens(definition)[:256 + len(merges)])}
+    return Encoding("words", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=1)
 def _pieces(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
