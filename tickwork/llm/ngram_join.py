@@ -31,6 +31,7 @@ from tickwork.session import checkpoint_root
 NGRAM = 3
 PERCENT = 90
 POPULAR_SHARE = 0.001
+COUNTED_NGRAMS = 1_000_000
 NOTHING = np.zeros(0, np.uint64)
 
 SIGNATURES_DDL = "doc_id long, n_shingles long, print_a long, print_b long"
@@ -101,12 +102,23 @@ def popular_ngrams(docs: DataFrame, ngram: int = NGRAM) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts, texts = NOTHING, np.zeros(0, np.int64), 0
-        for part in text_slices(batches, limit=8_000_000):
-            own = np.concatenate([NOTHING, *shingle_sets(hash_words(part.column("text")), ngram)])
-            texts += part.num_rows
-            own, new = np.unique(own, return_counts=True)
-            often = new >= max(2, POPULAR_SHARE * part.num_rows)
-            grams, counts = np.append(grams, own[often]), np.append(counts, new[often])
+        waiting, rows = [], 0
+
+        def settle() -> tuple[np.ndarray, np.ndarray]:
+            own = np.concatenate([NOTHING, *waiting])
+            own.sort()
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
+            new = np.diff(starts, append=len(own))
+            often = new >= max(2, POPULAR_SHARE * rows)
+            return np.append(grams, own[starts[often]]), np.append(counts, new[often])
+
+        for part in text_slices(batches):
+            waiting += shingle_sets(hash_words(part.column("text")), ngram)
+            texts, rows = texts + part.num_rows, rows + part.num_rows
+            if sum(map(len, waiting)) >= COUNTED_NGRAMS:
+                grams, counts = settle()
+                waiting, rows = [], 0
+        grams, counts = settle()
         yield pa.RecordBatch.from_arrays([
             pa.array(np.append(grams, np.uint64(0)).view(np.int64)), pa.array(np.append(counts, 0)),
             pa.array(np.append(np.zeros(len(grams), np.int64), texts))], names=["gram", "docs", "texts"])
