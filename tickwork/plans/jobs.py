@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +28,9 @@ from tickwork import schemas
 from tickwork.functions.columns import null_safe_differs, utc_instant
 from tickwork.operators import bars, landing, quality, rolling, sectors, universe
 from tickwork.operators.calendar import flag_holidays, trading_calendar, weekdays
+from tickwork.plans import marts
 from tickwork.session import apply_defaults, checkpoint_root
-from tickwork.sources import storage
+from tickwork.sources import feeds, storage
 from tickwork.sources.storage import Warehouse
 
 
@@ -92,6 +95,40 @@ def land_raw_files(rows: DataFrame, zone: str) -> None:
      .partitionBy("landing_date", "symbol").parquet(zone))
 
 
+def ingest_universe(spark: SparkSession, requests: DataFrame, fetch: Callable[[tuple], pd.DataFrame | None],
+                    source: str, warehouse: Warehouse, clock: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fetch the bars of every request (``run_date``, ``symbol``) from a provider and land them.
+
+    Landed rows replace earlier ones of the same landing date and symbol; other symbols keep
+    theirs. Returns the landed rows and the failed requests with their errors, which are also
+    stored. A run date on which no symbol lands fails: it is logged as failed and, if no
+    date of the run has any, :class:`GateFailed` is raised.
+    """
+    apply_defaults(spark)
+    started = run_clock(clock)
+    fetched = feeds.fetch_answers(requests, fetch).checkpoint(eager=True)  # each provider call is made once
+    stamp = started.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
+    landed = fetched.where("error is null").select(
+        F.col("run_date").alias("landing_date"), "symbol", *feeds.BAR_FIELDS, F.lit(stamp).alias("ingested_at"),
+        F.lit(source).alias("source"))
+    failed = fetched.where("error is not null").select("run_date", "symbol", "error")
+    failed.write.mode("append").parquet(warehouse.failed_fetches)
+
+    dates = fetched.groupBy("run_date").agg(F.count_if(F.col("error").isNull()).alias("landed")).collect()  # a row per date
+    filled = sorted(row.run_date for row in dates if row.landed)
+    for state, days in (("success", filled), ("failed", sorted(row.run_date for row in dates if not row.landed))):
+        record_runs(spark, warehouse, days, f"ingest__{stamp}", state, started, run_clock())
+    if not filled:
+        raise GateFailed("no symbol landed on any run date")
+    pair = ["landing_date", "symbol"]
+    kept = storage.read_store(spark, warehouse.compact_zone, schemas.RAW_BARS).where(
+        F.col("landing_date").isin(filled)).join(landed.select(pair), pair, "left_anti")
+    rows = kept.select(schemas.RAW_COLUMNS).unionByName(landed).checkpoint(eager=True)  # before its source is replaced
+    storage.replace_partitions(rows, warehouse.compact_zone, "landing_date", sort_cols=["symbol"], owned=filled)
+    return read_raw_zone(spark, warehouse.compact_zone).join(landed.select(pair).distinct(), pair, "left_semi").select(
+        schemas.RAW_COLUMNS), failed
+
+
 def read_raw_zone(spark: SparkSession, zone: str, skip_unreadable: bool = False) -> DataFrame:
     """Read a landing zone (either layout) back with the raw schema.
 
@@ -309,23 +346,32 @@ def load_dimension(spark: SparkSession, meta: DataFrame, warehouse: Warehouse) -
     return spark.read.parquet(warehouse.dimension)
 
 
+def update_marts(spark: SparkSession, history: DataFrame, meta: DataFrame, warehouse: Warehouse) -> None:
+    """Test history, then refresh the stored marts; build them in full if the dimension is new or has changed."""
+    columns = ["symbol", "sector", "market_cap_bucket"]
+    stored = storage.read_store(spark, warehouse.dimension, schemas.SYMBOL_META).select(columns)
+    now = meta.select(columns)
+    if stored.isEmpty() or not (now.exceptAll(stored).isEmpty() and stored.exceptAll(now).isEmpty()):
+        build_marts(spark, history, meta, warehouse)
+        return
+    require_assertions(quality.mart_assertions(history, rolling.staged_bars(history)))
+    marts.refresh_marts(spark, history, now, warehouse)
+
+
 def build_marts(spark: SparkSession, history: DataFrame, meta: DataFrame,
                 warehouse: Warehouse) -> DataFrame:
-    """Rebuild staging and both marts in full from history, then run the data tests.
+    """Test history and staging, then rebuild both marts in full from them.
 
     Returns one row per built model with its row count. The two mart tables
-    are replaced whole; a failing data test raises after the build.
+    are replaced whole; a failing data test raises before that.
     """
     apply_defaults(spark)
     dim = load_dimension(spark, meta, warehouse).select("symbol", "sector", "market_cap_bucket")
     staged = rolling.staged_bars(history)
-    mart_rows = rolling.rolling_metrics(staged)
-    sector_rows = sectors.sector_performance(sectors.sector_enrichment(staged, dim))
-    mart_rows.write.mode("overwrite").parquet(warehouse.rolling_mart)
-    sector_rows.write.mode("overwrite").parquet(warehouse.sector_mart)
-    mart_stored = spark.read.parquet(warehouse.rolling_mart)
-    sector_stored = spark.read.parquet(warehouse.sector_mart)
     require_assertions(quality.mart_assertions(history, staged))
+    marts.write_marts(rolling.rolling_metrics(staged), sectors.sector_performance(sectors.sector_enrichment(staged, dim)), warehouse)
+    mart_stored = marts.read_rolling_mart(spark, warehouse)
+    sector_stored = marts.read_sector_mart(spark, warehouse)
     counts = [("staged_bars", staged), ("rolling_metrics", mart_stored),
               ("sector_performance", sector_stored)]
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
@@ -485,7 +531,7 @@ def history_changes(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
 def merge_corrections(spark: SparkSession, raw: DataFrame, meta: DataFrame,
                       cutoff: dt.datetime, run_id: str, warehouse: Warehouse,
                       clock: dt.datetime | None = None) -> DataFrame:
-    """Apply later corrections to history as one merge, then rebuild the marts.
+    """Apply later corrections to history as one merge, then refresh the marts.
 
     Every trade date holding an insert, update or delete is rewritten from
     the new features in one partition replace (deleted-only dates are
@@ -508,7 +554,7 @@ def merge_corrections(spark: SparkSession, raw: DataFrame, meta: DataFrame,
                 .select(*schemas.HISTORY_COLUMNS).checkpoint(eager=True))  # before its source is replaced
         storage.replace_partitions(rows, warehouse.history, "trade_date",
                                    sort_cols=["symbol"], owned=dates)
-        build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+        update_marts(spark, read_history(spark, warehouse), meta, warehouse)
     return changes
 
 
@@ -522,8 +568,8 @@ def daily_run(spark: SparkSession, raw: DataFrame, lists: DataFrame, meta: DataF
     """The daily entry point for one run date; returns its one-row summary.
 
     Audits the files landed on the date, quarantines its bad rows, writes its
-    processed bars, loads them into history with ``run_id``, rebuilds both
-    marts and runs the data tests. The market-day flag is reported but does
+    processed bars, loads them into history with ``run_id``, runs the data
+    tests and refreshes both marts. The market-day flag is reported but does
     not stop the run. The gates (nothing landed, nothing to write) stop the
     run before anything is replaced. The summary is logged even when a step
     fails; the failure is then raised.
@@ -555,7 +601,7 @@ def daily_run(spark: SparkSession, raw: DataFrame, lists: DataFrame, meta: DataF
                                            classified=classified)
             loaded, n = history_load(spark, processed, run_date, run_date, run_id, warehouse)
             summary["loaded"] = n
-            build_marts(spark, read_history(spark, warehouse), meta, warehouse)
+            update_marts(spark, read_history(spark, warehouse), meta, warehouse)
             state = "success"
     finally:
         LOG.info("run summary %s", summary)

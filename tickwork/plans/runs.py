@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.operators import bars, calendar, landing, quality, rolling, universe
-from tickwork.plans import inputs, jobs
+from tickwork.operators import bars, calendar, landing, quality, rolling, sectors, universe
+from tickwork.plans import inputs, jobs, marts
 from tickwork.session import scratch_path
 from tickwork.sources import tables
 from tickwork.sources.storage import Warehouse
@@ -119,6 +119,17 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
                             tables.symbol_meta(spark, root), warehouse)
 
 
+def mart_refresh(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Store both marts as of the cutoff, refresh them with all later writes and return the rows that changed.
+
+    The default cutoff is midnight UTC ninety days before the newest landing.
+    """
+    raw, meta, warehouse = tables.raw_bars(spark, root), tables.symbol_meta(spark, root), new_warehouse(spark)
+    before = rolling.staged_bars(bars.features_from_raw(landing.written_by(raw, cutoff or inputs.default_cutoff(raw)), 1))
+    marts.write_marts(rolling.rolling_metrics(before), sectors.sector_performance(sectors.sector_enrichment(before, meta)), warehouse)
+    return marts.refresh_marts(spark, bars.features_from_raw(raw, 1), meta, warehouse)
+
+
 def daily_run(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """The daily entry point for the newest landing date; one summary row."""
     raw = tables.raw_bars(spark, root)

@@ -37,6 +37,11 @@ class Warehouse:
         """Compacted landing zone, one folder per landing date, rows sorted by symbol."""
         return self._at("raw_compact")
 
+    @property
+    def failed_fetches(self) -> str:
+        """Provider requests that landed nothing, with their errors (appended)."""
+        return self._at("failed_fetches")
+
     @property
     def quarantine(self) -> str:
         return self._at("quarantine")
@@ -66,6 +71,11 @@ class Warehouse:
     def sector_mart(self) -> str:
         return self._at("marts/sector_performance")
 
+    @property
+    def pending_bars(self) -> str:
+        """Changed bars that a refresh of the marts has begun to follow."""
+        return self._at("marts/pending_bars")
+
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a (possibly partitioned) Parquet store with a declared schema.
