@@ -28,7 +28,7 @@ from tickwork import schemas
 from tickwork.functions.columns import null_safe_differs, utc_instant
 from tickwork.operators import bars, landing, quality, rolling, sectors, universe
 from tickwork.operators.calendar import flag_holidays, trading_calendar, weekdays
-from tickwork.plans import marts
+from tickwork.plans import marts, published
 from tickwork.session import apply_defaults, checkpoint_root
 from tickwork.sources import feeds, storage
 from tickwork.sources.storage import Warehouse
@@ -304,6 +304,7 @@ def history_load(spark: SparkSession, processed: DataFrame, start: dt.date, end:
         raise GateFailed(f"nothing to load for {start}..{end}; history unchanged")
     loaded = storage.replace_partitions(rows, warehouse.history, "trade_date", start, end,
                                         sort_cols=["symbol"])
+    published.follow_stores(spark, warehouse)
     return read_history(spark, warehouse, start, end), loaded
 
 
@@ -356,6 +357,7 @@ def update_marts(spark: SparkSession, history: DataFrame, meta: DataFrame, wareh
         return
     require_assertions(quality.mart_assertions(history, rolling.staged_bars(history)))
     marts.refresh_marts(spark, history, now, warehouse)
+    published.follow_stores(spark, warehouse)
 
 
 def build_marts(spark: SparkSession, history: DataFrame, meta: DataFrame,
@@ -370,6 +372,7 @@ def build_marts(spark: SparkSession, history: DataFrame, meta: DataFrame,
     staged = rolling.staged_bars(history)
     require_assertions(quality.mart_assertions(history, staged))
     marts.write_marts(rolling.rolling_metrics(staged), sectors.sector_performance(sectors.sector_enrichment(staged, dim)), warehouse)
+    published.follow_stores(spark, warehouse)
     mart_stored = marts.read_rolling_mart(spark, warehouse)
     sector_stored = marts.read_sector_mart(spark, warehouse)
     counts = [("staged_bars", staged), ("rolling_metrics", mart_stored),
@@ -554,6 +557,7 @@ def merge_corrections(spark: SparkSession, raw: DataFrame, meta: DataFrame,
                 .select(*schemas.HISTORY_COLUMNS).checkpoint(eager=True))  # before its source is replaced
         storage.replace_partitions(rows, warehouse.history, "trade_date",
                                    sort_cols=["symbol"], owned=dates)
+        published.follow_stores(spark, warehouse)
         update_marts(spark, read_history(spark, warehouse), meta, warehouse)
     return changes
 
@@ -648,4 +652,5 @@ def strict_run(spark: SparkSession, raw: DataFrame, gated: DataFrame, start: dt.
         rows = (_processed_rows(classified, start, end, clock).where(F.col("trade_date").isin(passed))
                 .withColumn("pipeline_run_id", F.lit(run_id)).select(*schemas.HISTORY_COLUMNS))
         storage.replace_partitions(rows, warehouse.history, "trade_date", sort_cols=["symbol"], owned=passed)
+        published.follow_stores(spark, warehouse)
     return gated

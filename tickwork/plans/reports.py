@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.operators import (analytics, bars, calendar, landing, quality, rolling, sectors,
-                                universe)
+from tickwork.operators import (analytics, bars, calendar, forecast, landing, quality, rolling,
+                                sectors, universe)
 from tickwork.plans import inputs
 from tickwork.sources import tables
 
@@ -373,3 +373,10 @@ def row_fates(spark: SparkSession, root: str) -> DataFrame:
 def price_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
     """Clean bars whose close is off by a factor of ten or more."""
     return analytics.price_outliers(bars.clean_bars(tables.raw_bars(spark, root)), factor)
+
+
+def regime_forecast(spark: SparkSession, root: str, split: dt.date | None = None) -> DataFrame:
+    """Volatility regimes forecast 20 rows ahead; by default for the last 365 days of the mart."""
+    mart = inputs.mart(spark, root)
+    split = split or mart.agg(F.max("trade_date")).first()[0] - dt.timedelta(days=365)
+    return forecast.regime_forecast(mart, split)

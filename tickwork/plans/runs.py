@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators import bars, calendar, landing, quality, rolling, sectors, universe
-from tickwork.plans import inputs, jobs, marts
+from tickwork.plans import inputs, jobs, marts, published
 from tickwork.session import scratch_path
 from tickwork.sources import tables
 from tickwork.sources.storage import Warehouse
@@ -110,9 +110,20 @@ def history_correction_merge(spark: SparkSession, root: str,
 
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
     """Load history, then rebuild staging and both marts from it; rows per model."""
+    return _load_and_build(spark, root, new_warehouse(spark))
+
+
+def sql_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load history, build the marts and publish all layers as named tables; one row per table."""
+    warehouse = new_warehouse(spark)
+    _load_and_build(spark, root, warehouse)
+    published.publish_tables(spark, warehouse)
+    return published.published_tables(spark)
+
+
+def _load_and_build(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     raw = tables.raw_bars(spark, root)
     start, end = _full_span(raw)
-    warehouse = new_warehouse(spark)
     processed, _ = jobs.transform_range(spark, raw, start, end, warehouse)
     jobs.history_load(spark, processed, start, end, _run_id("backfill", end), warehouse)
     return jobs.build_marts(spark, jobs.read_history(spark, warehouse),
