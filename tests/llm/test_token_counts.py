@@ -41,6 +41,32 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path, counter):
                               (None, "fr", "v1"): (1, 0)}
 
 
+def test_exact_counts_replace_estimates(spark, tmp_path, counter):
+    long_text = "one two " * 40_000
+    docs = spark.createDataFrame([*ROWS, (5, long_text, "a", "en")], SCHEMA)
+    rollup = token_counts.TokenRollup(spark, f"{tmp_path}/rollup")
+    rollup.commit("estimates", token_counts.inserts(token_counts.estimate_tokens(docs, "estimate")))
+    assert totals(rollup)["a", "en", "estimate"] == (3, 2 + 2 + len(long_text) // 4)
+
+    _, size = counter
+    token_counts.count_corpus(rollup, docs, {"v1": read_tokenizer("byte_bpe_50k.json")})
+    assert totals(rollup) == {("a", "en", "v1"): (3, size("one two") + size("three") + size(long_text)),
+                              (None, "fr", "v1"): (1, 0), ("b", None, "v1"): (2, 2 * size("vier fünf"))}
+
+
+def test_an_empty_table_adds_nothing(spark, tmp_path):
+    rollup = token_counts.TokenRollup(spark, f"{tmp_path}/rollup")
+    token_counts.count_corpus(rollup, spark.createDataFrame([], SCHEMA), {"v1": read_tokenizer("byte_bpe_50k.json")})
+    assert totals(rollup) == {}
+
+
+def test_a_batch_cut_short_is_written_anew(spark, tmp_path, counter):
+    rollup = token_counts.TokenRollup(spark, f"{tmp_path}/rollup")
+    (tmp_path / "rollup" / "batch=first" / "version=1").mkdir(parents=True)  # no success mark
+    rollup.commit("first", token_counts.inserts(counter[0](ROWS[2:3])))
+    assert totals(rollup) == {(None, "fr", "v1"): (1, 0)}
+
+
 def test_batch_names_are_checked(spark, tmp_path, counter):
     with pytest.raises(ValueError):
         token_counts.TokenRollup(spark, str(tmp_path)).commit("../x", token_counts.inserts(counter[0](ROWS)))

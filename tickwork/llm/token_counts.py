@@ -2,8 +2,11 @@
 
 Totals are never recounted. An insert adds a document's tokens, a delete takes them
 off, and a revised text or count does both. Each batch of changes is summed first and
-stored under its own name; storing a batch again replaces it, so a repeated or
-retried batch counts once. The totals are the sum over all stored batches.
+stored once under its own name, so a repeated or retried batch counts once and readers
+never miss one. The totals are the sum over all stored batches.
+
+New documents count at once, by an estimate from their size. Exact counts take the place
+of the estimates when the texts have been tokenized.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from pyspark.sql import types as T
 from tickwork.llm.batches import text_slices
 from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
 from tickwork.session import scratch_path
-from tickwork.sources.storage import read_store
+from tickwork.sources.storage import complete_versions, read_store
 
 KEYS = ["source", "lang", "tokenizer"]
 TOKENIZER_FILES = ("byte_bpe_50k.json",)
+ESTIMATE = "estimate"
+BYTES_PER_TOKEN = 4
 
 DELTAS = T.StructType([
     *(T.StructField(key, T.StringType()) for key in KEYS),
@@ -50,6 +55,13 @@ def count_tokens(docs: DataFrame, name: str, tokenizer: str) -> DataFrame:
         "doc_id", "source", "lang", F.lit(name).alias("tokenizer"), "n_tokens")
 
 
+def estimate_tokens(docs: DataFrame, name: str) -> DataFrame:
+    """The columns of :func:`count_tokens`, with one token for every ``BYTES_PER_TOKEN`` bytes of text begun."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    return docs.select(F.col("doc_id").cast("long"), "source", "lang", F.lit(name).alias("tokenizer"),
+                       F.ceil(size / BYTES_PER_TOKEN).alias("n_tokens"))
+
+
 def inserts(counts: DataFrame) -> DataFrame:
     """Changes that add the documents of ``counts``."""
     return counts.select(*KEYS, F.lit(1).alias("sign"), "n_tokens")
@@ -72,12 +84,18 @@ class TokenRollup:
         self.spark, self.path = spark, path.rstrip("/")
 
     def commit(self, batch: str, changes: DataFrame) -> None:
-        """Store the summed ``changes`` (the keys, ``sign``, ``n_tokens``) as ``batch``, replacing that batch."""
+        """Store the summed ``changes`` (the keys, ``sign``, ``n_tokens``) as ``batch``, unless it is stored already.
+
+        A batch whose writing was cut short is written anew.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9-]*", batch):
             raise ValueError(f"batch names have letters, digits and dashes only, not {batch!r}")
+        folder = f"{self.path}/batch={batch}"
+        if complete_versions(self.spark, folder):
+            return
         summed = changes.groupBy(*KEYS).agg(
             F.sum("sign").cast("long").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).cast("long").alias("n_tokens"))
-        summed.where("n_docs != 0 or n_tokens != 0").write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        summed.where("n_docs != 0 or n_tokens != 0").write.mode("overwrite").parquet(f"{folder}/version=1")
 
     def totals(self) -> DataFrame:
         """``source``, ``lang``, ``tokenizer``, ``n_docs`` and ``n_tokens``; groups without documents are left out."""
@@ -85,11 +103,21 @@ class TokenRollup:
             F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs > 0")
 
 
+def count_corpus(rollup: TokenRollup, docs: DataFrame, tokenizers: dict[str, str]) -> None:
+    """Add ``docs`` to the totals: by estimate first, then exactly for each of ``tokenizers`` (name to definition).
+
+    Every row counts, repeated ones too; null texts have no tokens, and an empty table adds nothing.
+    """
+    estimates = estimate_tokens(docs, ESTIMATE)
+    rollup.commit("estimates", inserts(estimates))
+    for name, definition in tokenizers.items():
+        rollup.commit(f"exact-{name.replace('_', '-')}", inserts(count_tokens(docs, name, definition)))
+    rollup.commit("estimates-replaced", deletes(estimates))
+
+
 def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, with one committed batch per tokenizer."""
+    """Documents and tokens by source, language and tokenizer, once exact counts have replaced all estimates."""
     rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    for file_name in TOKENIZER_FILES:
-        name = file_name.removesuffix(".json")
-        rollup.commit(f"documents-{name.replace('_', '-')}", inserts(count_tokens(docs, name, read_tokenizer(file_name))))
+    count_corpus(rollup, spark.read.parquet(f"{root}/documents.parquet"),
+                 {name.removesuffix(".json"): read_tokenizer(name) for name in TOKENIZER_FILES})
     return rollup.totals()
