@@ -73,7 +73,14 @@ def test_max_length_must_be_a_power_of_two(spark, definition):
 def test_length_buckets_keep_every_piece(spark, definition, tmp_path):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     pieces = packing.pack(docs, definition)
-    packing.write_length_buckets(pieces, f"{tmp_path}/buckets")
-    stored = spark.read.parquet(f"{tmp_path}/buckets")
+    stored = packing.write_length_buckets(pieces, f"{tmp_path}/buckets")
     assert stored.count() == pieces.count()
     assert stored.where("length * 4 != length(token_ids)").count() == 0
+    assert {path.name for path in (tmp_path / "buckets").glob("length=*")} == {
+        f"length={row[0]}" for row in pieces.select("length").distinct().collect()}
+
+
+def test_an_empty_table_gives_no_buckets(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    pieces = packing.pack(docs, read_tokenizer(packing.TOKENIZER_FILE))
+    assert packing.write_length_buckets(pieces, f"{tmp_path}/buckets").collect() == []

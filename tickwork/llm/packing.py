@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwork.llm.batches import text_slices
 from tickwork.llm.tokenizing import WordCachingEncoder, read_tokenizer
+from tickwork.session import scratch_path
+from tickwork.sources.storage import read_store
 
 MAX_LENGTH = 1024
 END_OF_DOCUMENT = 0
@@ -81,17 +84,18 @@ def pack(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH,
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(split, PIECES_DDL)
 
 
-def write_length_buckets(pieces: DataFrame, path: str) -> None:
-    """Write the pieces as Parquet with one folder per sequence length.
+def write_length_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write the pieces as Parquet with one folder per sequence length, and return them read from there.
 
     The rebalance hint spreads a frequent length over several files.
     """
     pieces.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+    return read_store(pieces.sparkSession, path, StructType.fromDDL(PIECES_DDL)).select(PIECES.names)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens, with a checksum per piece."""
+    """All documents packed into sequences of at most 1024 tokens, bucketed by length, with a checksum per piece."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return pack(docs, read_tokenizer(TOKENIZER_FILE)).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset")
+    buckets = write_length_buckets(pack(docs, read_tokenizer(TOKENIZER_FILE)), scratch_path(spark, "length-buckets"))
+    return buckets.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                          "doc_tokens", "sequence_id", "offset")
