@@ -89,7 +89,7 @@ def write_length_buckets(pieces: DataFrame, path: str) -> DataFrame:
 
     The rebalance hint spreads a frequent length over several files.
     """
-    pieces.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+    pieces.hint("rebalance", "length").write.option("compression", "zstd").partitionBy("length").parquet(path)
     return read_store(pieces.sparkSession, path, StructType.fromDDL(PIECES_DDL)).select(PIECES.names)
 
 
