@@ -28,7 +28,7 @@ from tickwork import schemas
 from tickwork.functions.columns import null_safe_differs, utc_instant
 from tickwork.operators import bars, landing, quality, rolling, sectors, universe
 from tickwork.operators.calendar import flag_holidays, trading_calendar, weekdays
-from tickwork.plans import marts, published
+from tickwork.plans import delivery_index, marts, published
 from tickwork.session import apply_defaults, checkpoint_root
 from tickwork.sources import feeds, storage
 from tickwork.sources.storage import Warehouse
@@ -125,6 +125,7 @@ def ingest_universe(spark: SparkSession, requests: DataFrame, fetch: Callable[[t
         F.col("landing_date").isin(filled)).join(landed.select(pair), pair, "left_anti")
     rows = kept.select(schemas.RAW_COLUMNS).unionByName(landed).checkpoint(eager=True)  # before its source is replaced
     storage.replace_partitions(rows, warehouse.compact_zone, "landing_date", sort_cols=["symbol"], owned=filled)
+    delivery_index.update_index(spark, warehouse, filled)
     return read_raw_zone(spark, warehouse.compact_zone).join(landed.select(pair).distinct(), pair, "left_semi").select(
         schemas.RAW_COLUMNS), failed
 
@@ -287,6 +288,14 @@ def daily_transform(spark: SparkSession, raw: DataFrame, run_date: dt.date,
     return transform_range(spark, raw, run_date, run_date, warehouse, clock)
 
 
+def transform_stored_day(spark: SparkSession, run_date: dt.date, warehouse: Warehouse,
+                         clock: dt.datetime | None = None) -> tuple[DataFrame, RunCounts]:
+    """The daily transform of one run date from the stored zone; only landings that the
+    delivery index lists for it are opened."""
+    rows = delivery_index.rows_for_run(spark, warehouse, run_date, run_date)
+    return daily_transform(spark, rows, run_date, warehouse, clock)
+
+
 def history_load(spark: SparkSession, processed: DataFrame, start: dt.date, end: dt.date,
                  run_id: str, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Load processed bars of ``[start, end]`` into the history table, stamped with ``run_id``.

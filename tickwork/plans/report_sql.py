@@ -225,6 +225,10 @@ RAW_LANDING_SQL = _with(BARS_CTES, """
 SELECT landing_date, symbol, date, open, high, low, close, volume, ingested_at, source
 FROM current_rows""")
 
+DELIVERY_INDEX_SQL = _with(BARS_CTES, """
+SELECT date AS trade_date, landing_date, count(*) AS rows, count(DISTINCT symbol) AS symbols
+FROM current_rows GROUP BY ALL""")
+
 CLEAN_BARS_SQL = _with(BARS_CTES, "SELECT * FROM clean_bars")
 
 BAR_QUARANTINE_SQL = _with(BARS_CTES, "SELECT * FROM quarantine")
@@ -708,6 +712,7 @@ WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING A
 
 # Keyed by the query name in :mod:`tickwork.plans.reports` and :mod:`tickwork.plans.runs`.
 REPORT_SQL = {
+    "delivery_index": DELIVERY_INDEX_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "clean_bars": CLEAN_BARS_SQL,
     "bar_quarantine": BAR_QUARANTINE_SQL,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators import bars, calendar, landing, quality, rolling, sectors, universe
-from tickwork.plans import inputs, jobs, marts, published
+from tickwork.plans import delivery_index as deliveries
+from tickwork.plans import inputs, jobs, marts, published, sector_periods
 from tickwork.session import scratch_path
 from tickwork.sources import tables
 from tickwork.sources.storage import Warehouse
@@ -35,6 +36,22 @@ def raw_zone_compaction(spark: SparkSession, root: str) -> DataFrame:
     return jobs.compact_raw_zone(spark, raw, new_warehouse(spark).compact_zone)
 
 
+def delivery_index(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landing zone with its delivery index and return the index."""
+    warehouse = new_warehouse(spark)
+    zone = jobs.compact_raw_zone(spark, tables.raw_bars(spark, root), warehouse.compact_zone)
+    landings = [row[0] for row in zone.select("landing_date").distinct().collect()]  # bounded by the calendar
+    deliveries.update_index(spark, warehouse, landings)
+    return deliveries.read_index(spark, warehouse)
+
+
+def sector_period_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per trade date and sector and merge them into months, quarters and years."""
+    warehouse = new_warehouse(spark)
+    sector_periods.update_summaries(inputs.enriched(spark, root), warehouse)
+    return sector_periods.period_stats(sector_periods.read_summaries(spark, warehouse))
+
+
 def lookback_scan(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Current rows of the newest landing date and the calendar day before it."""
     raw = tables.raw_bars(spark, root)

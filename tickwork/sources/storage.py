@@ -37,6 +37,11 @@ class Warehouse:
         """Compacted landing zone, one folder per landing date, rows sorted by symbol."""
         return self._at("raw_compact")
 
+    @property
+    def delivery_index(self) -> str:
+        """Which landing dates hold the bars of each trade date, one folder per landing date."""
+        return self._at("delivery_index")
+
     @property
     def failed_fetches(self) -> str:
         """Provider requests that landed nothing, with their errors (appended)."""
@@ -71,6 +76,11 @@ class Warehouse:
     def sector_mart(self) -> str:
         return self._at("marts/sector_performance")
 
+    @property
+    def sector_summaries(self) -> str:
+        """Mergeable daily statistics per sector, one folder per trade date."""
+        return self._at("sector_summaries")
+
     @property
     def pending_bars(self) -> str:
         """Changed bars that a refresh of the marts has begun to follow."""
