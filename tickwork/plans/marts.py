@@ -11,6 +11,7 @@ Both marts are partitioned by month. A month without a changed row is never open
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -111,13 +112,15 @@ def _apply(stored: DataFrame, fresh: DataFrame, changes: DataFrame, key: list[st
     storage.replace_partitions(rows.checkpoint(eager=True), path, "month", sort_cols=["trade_date"], owned=months)
 
 
-def refresh_marts(spark: SparkSession, history: DataFrame, meta: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_marts(spark: SparkSession, history: DataFrame, meta: DataFrame, warehouse: Warehouse,
+                  dates: list[dt.date] | None = None) -> DataFrame:
     """Bring both stored marts up to date with ``history``; return the mart rows that changed.
 
     ``meta`` is the sector dimension that the marts were written with. The result has ``mart``,
     ``trade_date``, ``name`` (symbol or sector) and ``change``. Afterwards both marts equal a full
     rebuild, and another refresh finds nothing. The bars to follow are noted before anything is
-    replaced, so a refresh that was stopped half-way is completed by the next one.
+    replaced, so a refresh that was stopped half-way is completed by the next one. A caller that
+    knows the trade ``dates`` on which bars may have changed saves comparing all others.
     """
     apply_defaults(spark)
     staged = rolling.staged_bars(history)
@@ -125,7 +128,8 @@ def refresh_marts(spark: SparkSession, history: DataFrame, meta: DataFrame, ware
     stored = _read(template, warehouse.rolling_mart)
     pending = storage.read_store(spark, warehouse.pending_bars, T.StructType([
         template.schema["symbol"], template.schema["trade_date"]]))
-    bars = changed_rows(stored, staged, BAR_KEY, CARRIED).select(BAR_KEY).union(pending).distinct().checkpoint(eager=True)
+    old, new = (df if dates is None else df.where(F.col("trade_date").isin(dates)) for df in (stored, staged))
+    bars = changed_rows(old, new, BAR_KEY, CARRIED).select(BAR_KEY).union(pending).distinct().checkpoint(eager=True)
     bars.write.mode("overwrite").parquet(warehouse.pending_bars)
 
     counted = _reached(stored, staged, bars).checkpoint(eager=True)

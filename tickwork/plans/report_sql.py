@@ -711,7 +711,59 @@ FROM paired
 WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)""")
 
 # Keyed by the query name in :mod:`tickwork.plans.reports` and :mod:`tickwork.plans.runs`.
+LIQUID_INDEX_SQL = _with(BARS_CTES, """,
+priced AS (
+  SELECT *, median(close) OVER (PARTITION BY symbol ORDER BY trade_date
+                                ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW) AS usual
+  FROM clean_bars
+),
+traded AS (
+  SELECT symbol, trade_date, close, volume, date_trunc('quarter', trade_date) AS quarter,
+         close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS ret
+  FROM priced
+  WHERE volume > 0 AND isodow(trade_date) < 6
+    AND trade_date NOT IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL)
+    AND NOT coalesce(close >= 10 * usual OR close <= usual / 10, false)
+),
+members AS (
+  SELECT quarter + INTERVAL 3 MONTH AS quarter, symbol FROM traded GROUP BY traded.quarter, symbol
+  QUALIFY row_number() OVER (PARTITION BY traded.quarter ORDER BY sum(close * volume) DESC, symbol) <= 20
+),
+daily AS (
+  SELECT trade_date, count(ret) AS members, avg(ret) AS index_return
+  FROM traded JOIN members USING (quarter, symbol) GROUP BY trade_date HAVING count(ret) > 0
+)
+SELECT *, 1000 * exp(sum(ln(1 + index_return)) OVER (ORDER BY trade_date)) AS level FROM daily""")
+
+SIGNAL_STRENGTH_SQL = _with(MART_CTES, """,
+ahead AS (
+  SELECT trade_date, return_5d_avg, return_20d_avg, vol_10d, vol_20d, avg_volume_20d, volume_ratio_20d,
+         roc_5d, roc_20d, drawdown_from_20d_high, sharpe_20d,
+         lead(close_price, 20) OVER (PARTITION BY symbol ORDER BY trade_date) / close_price - 1 AS forward
+  FROM mart
+),
+long AS (
+  UNPIVOT (SELECT * FROM ahead WHERE forward IS NOT NULL)
+  ON COLUMNS(* EXCLUDE (trade_date, forward)) INTO NAME metric VALUE value
+),
+ranked AS (
+  SELECT metric, trade_date,
+         rank() OVER (PARTITION BY metric, trade_date ORDER BY value)
+           + (count(*) OVER (PARTITION BY metric, trade_date, value) - 1) / 2 AS a,
+         rank() OVER (PARTITION BY metric, trade_date ORDER BY forward)
+           + (count(*) OVER (PARTITION BY metric, trade_date, forward) - 1) / 2 AS b
+  FROM long
+),
+daily AS (
+  SELECT metric, trade_date, corr(a, b) AS correlation FROM ranked GROUP BY ALL
+  HAVING count(*) >= 3 AND min(a) < max(a) AND min(b) < max(b)
+)
+SELECT metric, CAST(date_trunc('month', trade_date) AS DATE) AS month, count(*) AS days, avg(correlation) AS mean_correlation
+FROM daily GROUP BY ALL""")
+
 REPORT_SQL = {
+    "liquid_index": LIQUID_INDEX_SQL,
+    "signal_strength": SIGNAL_STRENGTH_SQL,
     "delivery_index": DELIVERY_INDEX_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "clean_bars": CLEAN_BARS_SQL,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators import (analytics, bars, calendar, forecast, landing, quality, rolling,
-                                sectors, universe)
+                                sectors, signals, universe)
 from tickwork.plans import inputs
 from tickwork.sources import tables
 
@@ -380,3 +380,14 @@ def regime_forecast(spark: SparkSession, root: str, split: dt.date | None = None
     mart = inputs.mart(spark, root)
     split = split or mart.agg(F.max("trade_date")).first()[0] - dt.timedelta(days=365)
     return forecast.regime_forecast(mart, split)
+
+
+def liquid_index(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+    """A market index of the most traded symbols, chosen anew each quarter."""
+    clean = bars.clean_bars(tables.raw_bars(spark, root))
+    return signals.liquid_index(signals.traded_returns(clean, tables.holidays(spark, root)), size)
+
+
+def signal_strength(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:
+    """How well each metric of the rolling mart ranks symbols by their later return, by month."""
+    return signals.signal_strength(inputs.mart(spark, root), horizon)
