@@ -220,3 +220,15 @@ def test_views_answer_sql(spark, tmp_path):
     n = spark.sql("SELECT count(*) FROM rolling_metrics WHERE symbol = 'AAA'").first()[0]
     assert n == 4  # AAA on the 8th has two differing rows, so it is quarantined
     assert spark.sql("SELECT count(*) FROM sector_performance").first()[0] > 0
+
+
+def test_audit_reports_damaged_files_and_goes_on(spark, tmp_path):
+    zone = str(tmp_path / "zone")
+    jobs.compact_raw_zone(spark, raw_frame(spark, _rows()), zone)
+    for file in (tmp_path / "zone" / f"landing_date={DAYS[0]}").glob("*.parquet"):
+        file.write_bytes(b"made-up corrupt bytes, not parquet")
+    expected = spark.createDataFrame([(day, name) for day in DAYS[:2] for name in ("AAA", "ZZZ")], "run_date date, symbol string")
+    issues = {tuple(row) for row in jobs.audit_stored_zone(spark, expected, zone).collect()}
+    assert {row for row in issues if row[0] == DAYS[0]} == {(DAYS[0], name, "unreadable", 0) for name in ("AAA", "ZZZ")}
+    assert (DAYS[1], "ZZZ", "no_rows", 0) in issues
+    assert jobs.unreadable_landings(spark, zone) == [DAYS[0]]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -144,6 +145,38 @@ def read_raw_zone(spark: SparkSession, zone: str, skip_unreadable: bool = False)
     return storage.read_store(spark, zone, schemas.RAW_BARS).select(*schemas.RAW_COLUMNS)
 
 
+def unreadable_landings(spark: SparkSession, zone: str) -> list[dt.date]:
+    """Landing dates of a stored zone with a file that can't be opened.
+
+    Only files that gave no rows are opened again one by one: damaged ones, and those of emptied dates.
+    """
+    rows = spark.read.schema(schemas.RAW_BARS).option("basePath", zone).option("ignoreCorruptFiles", True).parquet(zone)
+    place = r"landing_date=.*"
+    read = {row[0] for row in rows.select(F.regexp_extract(F.input_file_name(), place, 0)).distinct().collect()}
+    found = set()
+    for path in rows.inputFiles():
+        name = re.search(place, path).group()
+        if name not in read:
+            try:
+                spark.read.schema(schemas.RAW_BARS).parquet(path).count()
+            except Exception as error:
+                LOG.warning("unreadable file %s: %s", path, str(error).partition("\n")[0])
+                found.add(dt.date.fromisoformat(name[13:23]))
+    return sorted(found)
+
+
+def audit_stored_zone(spark: SparkSession, expected: DataFrame, zone: str) -> DataFrame:
+    """The raw audit of a stored zone, in which damaged files stop nothing.
+
+    A landing date with a damaged file says nothing reliable about any symbol: each expected one gets
+    the single issue ``unreadable`` there. All other dates are audited as usual.
+    """
+    damaged = F.col("landing_date").isin(unreadable_landings(spark, zone))
+    lost = expected.select(F.col("run_date").alias("landing_date"), "symbol").where(damaged).select(
+        "landing_date", "symbol", F.lit("unreadable").alias("issue"), F.lit(0).cast("long").alias("n"))
+    return quality.raw_audit(expected, read_raw_zone(spark, zone, skip_unreadable=True)).where(~damaged).unionByName(lost)
+
+
 def register_views(spark: SparkSession, history: DataFrame, meta: DataFrame) -> None:
     """Expose staging and both marts as temporary SQL views over ``history``.
 
