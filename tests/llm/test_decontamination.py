@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwork.llm import decontamination
@@ -57,9 +59,9 @@ def tables(spark):
     return docs, items
 
 
-@pytest.mark.parametrize("block_words", [1_000_000, 1])
-def test_leaks_are_found_in_any_order(tables, monkeypatch, block_words):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+@pytest.mark.parametrize("sent_words", [1_000_000, 1])
+def test_leaks_are_found_in_any_order(tables, monkeypatch, sent_words):
+    monkeypatch.setattr(decontamination, "SENT_WORDS", sent_words)
     docs, items = tables
     rows = decontamination.find_leaks(docs, items).collect()
     assert {(row.doc_id, row.item_id) for row in rows} == {(0, 7), (1, 7), (5, 7), (6, 7)}
@@ -69,6 +71,30 @@ def test_leaks_are_found_in_any_order(tables, monkeypatch, block_words):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4]
 
 
+def test_joined_and_sent_benchmarks_give_the_same_leaks(spark, monkeypatch):
+    rng = random.Random(8)
+    phrase = "which of the following is"
+    items = [f"{phrase} " + " ".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 30))) for _ in range(40)]
+    texts = [" ".join(rng.sample(items, 2)[0].split()[rng.randrange(8):]) + f" {phrase} x" * 5 for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    sent = sorted(decontamination.find_leaks(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "SENT_WORDS", 1)
+    assert sent and sorted(decontamination.find_leaks(docs, benchmark).collect()) == sent
+
+
+def test_a_phrase_of_many_items_in_a_long_text_needs_little_memory():
+    items = [f"which of the following item{i} names thing{i} or part{i} of whole{i}" for i in range(5000)]
+    index = decontamination.ItemIndex(list(range(5000)), items, 4, 0.6)
+    text = "which of the following " * 3000 + items[77]
+    tracemalloc.start()
+    found = list(index.leaks(pa.array([text, None, text])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(row, item) for row, item, *_ in found] == [(0, 77), (2, 77)]
+    assert peak < 100_000_000
+
+
 def test_empty_tables(tables):
     docs, items = tables
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
