@@ -21,6 +21,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
 SAMPLE_ROWS = 2000
+TIMED_COPIES = 4
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -100,20 +101,39 @@ def base_failed() -> Column:
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
 
 
-def order_rules(features: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejections per second on up to ``sample_rows`` rows that pass the base limits."""
-    sample = features.limit(sample_rows).where(~base_failed()).persist()
+def draw_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows of ``docs``, or all where there are fewer, spread over the executors."""
+    total = docs.count()
+    drawn = docs.sample(rows / total, seed=1) if total > rows else docs
+    return drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+
+
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Rules by rejections per second on those rows of ``sample`` (text and counts) that pass the base limits.
+
+    Each row is judged several times over, and the time of a rule that does nothing is
+    taken off, so that a rule's own work decides and not the start of a job.
+    """
+    sample = sample.persist()  # the filter below would otherwise repeat all counts inside itself
     try:
-        if not sample.count():
+        passing = sample.where(~base_failed())
+        if not passing.count():
             return rules
-        gain = {}
-        for rule in rules:
+        repeated = passing.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(TIMED_COPIES))))
+
+        def measure(rejects: Column) -> tuple[float, float]:
             seconds = []
             for _ in range(2):
                 began = time.perf_counter()
-                rejected = sample.agg(F.avg(rule.rejects.cast("int"))).first()[0] or 0.0
+                rejected = repeated.agg(F.avg(rejects.cast("int"))).first()[0] or 0.0
                 seconds.append(time.perf_counter() - began)
-            gain[rule.name] = rejected / min(seconds)
+            return rejected, min(seconds)
+
+        idle = measure(F.col("_copy") < 0)[1]
+        gain = {}
+        for rule in rules:
+            rejected, seconds = measure(rule.rejects)
+            gain[rule.name] = rejected / max(seconds - idle, 0.001)
         return sorted(rules, key=lambda rule: -gain[rule.name])
     finally:
         sample.unpersist()
@@ -126,9 +146,11 @@ def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: i
     counts as empty and fails; repeated rows are judged one by one; an empty table
     gives an empty result.
     """
+    docs = docs.select("doc_id", "text")
+    ordered = order_rules(count_features(draw_sample(docs, sample_rows)), default_rules() if rules is None else rules)
     features = count_features(docs)
     passed = F.lit(True)
-    for rule in reversed(order_rules(features, default_rules() if rules is None else rules, sample_rows)):
+    for rule in reversed(ordered):
         passed = F.when(rule.rejects, False).otherwise(passed)
     return features.select("doc_id", *COUNTS, base_failed().alias("base_failed"),
                            F.when(base_failed(), False).otherwise(passed).alias("kept"))
