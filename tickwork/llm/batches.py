@@ -12,13 +12,15 @@ SLICE_BYTES = 2_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices whose texts hold about ``limit`` bytes; a longer text has a slice of its own."""
+                limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows whose texts hold about ``limit`` bytes; a longer text has a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        new = np.diff(group, prepend=-1) != 0
+        new[::rows or batch.num_rows] = True
+        starts = np.flatnonzero(new)
         for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)

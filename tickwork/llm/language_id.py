@@ -25,6 +25,7 @@ from tickwork.llm.word_hashes import text_bytes
 from tickwork.session import checkpoint_root
 
 DIMENSIONS = 4096
+SLICE_TEXTS = 500  # each has a row of DIMENSIONS numbers in memory
 SAMPLE_PER_LANGUAGE = 500
 CENTROIDS = 4
 CLUSTER_STEPS = 10
@@ -99,7 +100,7 @@ def sample_per_language(docs: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> Dat
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from a sample of ``labelled`` (``doc_id``, ``text``, ``lang``); None without rows."""
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, rows=SLICE_TEXTS):
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(
                 [row.tobytes() for row in trigram_counts(part.column("text"))], pa.binary())], names=["lang", "vector"])
 
@@ -144,7 +145,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         labelled.select(F.col("doc_id").cast("long"), "text", "lang").where(F.col("text").rlike(r"\p{L}")).dropna()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, rows=SLICE_TEXTS):
             texts = part.column("text")
             known = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
             if model.value is None:
