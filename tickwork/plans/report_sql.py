@@ -711,7 +711,7 @@ FROM paired
 WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)""")
 
 # Keyed by the query name in :mod:`tickwork.plans.reports` and :mod:`tickwork.plans.runs`.
-LIQUID_INDEX_SQL = _with(BARS_CTES, """,
+TRADED_CTES = """,
 priced AS (
   SELECT *, median(close) OVER (PARTITION BY symbol ORDER BY trade_date
                                 ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW) AS usual
@@ -724,7 +724,9 @@ traded AS (
   WHERE volume > 0 AND isodow(trade_date) < 6
     AND trade_date NOT IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL)
     AND NOT coalesce(close >= 10 * usual OR close <= usual / 10, false)
-),
+)"""
+
+LIQUID_INDEX_SQL = _with(BARS_CTES, TRADED_CTES + """,
 members AS (
   SELECT quarter + INTERVAL 3 MONTH AS quarter, symbol FROM traded GROUP BY traded.quarter, symbol
   QUALIFY row_number() OVER (PARTITION BY traded.quarter ORDER BY sum(close * volume) DESC, symbol) <= 20
@@ -735,6 +737,18 @@ daily AS (
 )
 SELECT *, 1000 * exp(sum(ln(1 + index_return)) OVER (ORDER BY trade_date)) AS level FROM daily""")
 
+CORRELATION_PEERS_SQL = _with(BARS_CTES, TRADED_CTES + """,
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, count(*) AS days, corr(a.ret, b.ret) AS correlation
+  FROM traded a JOIN traded b ON a.trade_date = b.trade_date AND a.symbol <> b.symbol
+  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL
+  GROUP BY ALL
+  HAVING count(*) >= 60 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret)
+)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS position,
+       peer, days, correlation
+FROM pairs QUALIFY position <= 10""")
+
 SIGNAL_STRENGTH_SQL = _with(MART_CTES, """,
 ahead AS (
   SELECT trade_date, return_5d_avg, return_20d_avg, vol_10d, vol_20d, avg_volume_20d, volume_ratio_20d,
@@ -764,6 +778,7 @@ FROM daily GROUP BY ALL""")
 REPORT_SQL = {
     "liquid_index": LIQUID_INDEX_SQL,
     "signal_strength": SIGNAL_STRENGTH_SQL,
+    "correlation_peers": CORRELATION_PEERS_SQL,
     "delivery_index": DELIVERY_INDEX_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "clean_bars": CLEAN_BARS_SQL,

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tickwork.operators import (analytics, bars, calendar, forecast, landing, quality, rolling,
                                 sectors, signals, universe)
+from tickwork.operators.peers import most_alike
 from tickwork.plans import inputs
+from tickwork.session import checkpoint_root
 from tickwork.sources import tables
 
 
@@ -391,3 +393,11 @@ def liquid_index(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
 def signal_strength(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:
     """How well each metric of the rolling mart ranks symbols by their later return, by month."""
     return signals.signal_strength(inputs.mart(spark, root), horizon)
+
+
+def correlation_peers(spark: SparkSession, root: str, peers: int = 10, min_days: int = 60) -> DataFrame:
+    """For each symbol, the others whose daily returns move most alike."""
+    checkpoint_root(spark)
+    clean = bars.clean_bars(tables.raw_bars(spark, root))
+    returns = signals.traded_returns(clean, tables.holidays(spark, root))
+    return most_alike(returns, peers, min_days)
