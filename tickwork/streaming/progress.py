@@ -69,16 +69,16 @@ class ProgressLedger:
         files = batch.select("landing_date", "symbol").distinct()
         days = {row[0] for row in after.join(files, ["landing_date", "symbol"], "left_semi").where(
             "date is not null").select("date").distinct().collect()}
-        counts, changed = self._bars_by_date(batch_id), 0
+        counts, changes = self._bars_by_date(batch_id), []
         if days:
             dates = sorted(days | {day + dt.timedelta(days=1) for day in days})
-            old, new = features_on_dates(before, dates), features_on_dates(after, dates)
-            changes = changed_rows(old, new, BAR_KEY, COMPARED).select("trade_date").distinct().withColumn("changed", F.lit(1))
-            found = new.groupBy("trade_date").agg(F.count("*").alias("bars")).join(changes, "trade_date", "full").collect()
-            changed = sum(row.changed or 0 for row in found)
-            counts = {day: bars for day, bars in counts.items() if day not in set(dates)} | {
-                row.trade_date: row.bars for row in found if row.bars}
-        self.spark.createDataFrame([(month, rows, changed, max(counts, default=None), counts)], RECORD_DDL).coalesce(1).write.mode(
+            added = F.count_if(F.col("change") == "insert") - F.count_if(F.col("change") == "delete")
+            changes = changed_rows(features_on_dates(before, dates), features_on_dates(after, dates), BAR_KEY, COMPARED).groupBy(
+                "trade_date").agg(added.alias("added")).collect()
+        for row in changes:
+            counts[row.trade_date] = counts.get(row.trade_date, 0) + row.added
+        counts = {day: bars for day, bars in counts.items() if bars}
+        self.spark.createDataFrame([(month, rows, len(changes), max(counts, default=None), counts)], RECORD_DDL).coalesce(1).write.mode(
             "overwrite").parquet(f"{self.records_path}/version={batch_id}")
 
     def start(self, source: str, checkpoint: str) -> StreamingQuery:
