@@ -85,6 +85,18 @@ def test_linked_sets_share_a_part():
                 assert np.intersect1d(bands.part_hashes(one), bands.part_hashes(other)).size
 
 
+def test_sets_of_mostly_popular_ngrams_meet_only_if_alike():
+    rng = np.random.default_rng(4)
+    popular = np.unique(rng.integers(0, 2**63, 90, dtype=np.uint64))
+    bands = ngram_join.Bands(90)
+    sets = [np.union1d(popular, rng.integers(0, 2**63, 30, dtype=np.uint64)) for _ in range(20)]
+    hashes = [bands.part_hashes(own, popular) for own in sets]
+    assert len(np.unique(np.concatenate(hashes))) == sum(map(len, hashes))
+    for own, found in zip(sets, hashes):
+        for dropped in (rng.choice(own, 12), np.setdiff1d(own, popular)[:12]):
+            assert np.intersect1d(found, bands.part_hashes(np.setdiff1d(own, dropped), popular)).size
+
+
 def test_components_of_paths_stars_and_cycles(spark):
     edges = [(i, i + 1) for i in range(200, 260)] + [(7, i) for i in range(8, 40)] + [(100, 101), (101, 102), (102, 100), (5, 5)]
     found = {row.node: row.component for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

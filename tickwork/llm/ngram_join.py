@@ -6,6 +6,7 @@ threshold. The join loses no link and never forms all pairs of a group:
 1. *Size bands.* Linked sets have similar sizes, so each set belongs to one band or
    two. Within a band the n-grams are dealt by hash into one more part than linked
    sets can have differences; two linked sets therefore agree wholly on some part.
+   Sets too sparse to fill their parts meet through single n-grams, rare ones first.
    N-grams that very many documents share are left out of the parts.
    Documents that agree on a part are joined through the smallest one that has it.
 2. *Tiles.* The connected documents, one for each distinct set, are compared exactly in
@@ -42,9 +43,9 @@ NEAR = pa.schema([("part", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
 class Bands:
     """Size bands for a threshold of ``percent``/100, and the part hashes of a set in them.
 
-    Sets that link agree on more parts than there are ``spare`` ones. A set with no
-    more empty parts than that need not list them: one of the parts on which it agrees
-    with another set is filled.
+    Sets that link agree on more parts than there are ``spare`` ones. Empty parts are not
+    listed, as very many sets would agree on them. If one of two linked sets has no more
+    empty parts than that, one of the parts on which they agree is filled.
     """
 
     def __init__(self, percent: int):
@@ -69,27 +70,34 @@ class Bands:
         return self.known[band]
 
     def part_hashes(self, shingles: np.ndarray, popular: np.ndarray = NOTHING) -> np.ndarray:
-        """A hash for each part of each band in which a linked set of equal or greater size may lie.
+        """Hashes by which ``shingles`` meets every linked set, for each band in which one of equal or greater size may lie.
 
         ``popular`` n-grams are left out of the parts. That takes no difference away
         from two sets that adds to it, and keeps texts apart that share a stock phrase.
+        A set that leaves many parts empty also gives its first n-grams, popular ones
+        last: two linked sets share one of those.
         """
         if not len(shingles):
             return NOTHING
         low, high = self.band(len(shingles)), self.band(int(len(shingles) / self.share))
+        filling, first = shingles, shingles
         if len(popular):
             at = np.minimum(np.searchsorted(popular, shingles), len(popular) - 1)
-            shingles = shingles[popular[at] != shingles]
-        running = np.zeros(len(shingles) + 1, np.uint64)
-        np.cumsum(mix(shingles ^ np.uint64(BASE)), out=running[1:])
+            filling = shingles[popular[at] != shingles]
+            first = np.append(filling, shingles[popular[at] == shingles])
+        first = first[:int(len(shingles) * (1 - self.share)) + 1]
+        running = np.zeros(len(filling) + 1, np.uint64)
+        np.cumsum(mix(filling ^ np.uint64(BASE)), out=running[1:])
         found = []
         for band in range(low, high + 1):
             limits, spare = self.parts(band)
-            cuts = np.append(np.searchsorted(shingles, limits), len(shingles))
+            cuts = np.append(np.searchsorted(filling, limits), len(filling))
             places = np.arange(len(limits), dtype=np.uint64) + np.uint64(band << 40)
             hashes = mix(running[cuts[1:]] - running[cuts[:-1]] + mix(places + np.uint64(1)))
             filled = cuts[1:] > cuts[:-1]
-            found.append(hashes[filled] if np.count_nonzero(~filled) <= spare else hashes)
+            found.append(hashes[filled])
+            if np.count_nonzero(~filled) > spare:
+                found.append(mix(first + np.uint64(band)))
         return np.concatenate(found)
 
 
