@@ -74,6 +74,21 @@ def test_universe_split_positions_and_versions(spark):
     assert sum(1 for d, s in got if d == D(2024, 1, 8) and s == "BBB") == 1
 
 
+def test_overlapping_lists_give_each_pair_once_in_every_partition(spark):
+    lists = spark.createDataFrame([
+        (1, "shard-a", D(2024, 1, 1), "AAA,BBB,AAA"), (2, "shard-a", D(2024, 1, 10), "BBB"),
+        (3, "shard-b", D(2024, 1, 3), "AAA"), (4, "shard-b", D(2024, 1, 4), "CCC"),
+        (5, "shard-c", D(2024, 1, 12), "AAA," + ",".join(f"S{n}" for n in range(50))),
+    ], schemas.UNIVERSE_LISTS)
+    on = universe.universe_on_date(lists, D(2024, 1, 2), D(2024, 1, 15))
+    got = [(r["symbol"], r["run_date"].day) for r in on.collect()]
+    assert len(got) == len(set(got))
+    days = {symbol: sorted(day for name, day in got if name == symbol) for symbol in ("AAA", "BBB", "CCC", "S7")}
+    assert days == {"AAA": [2, 3, 4, 5, 8, 9, 12, 15], "BBB": [2, 3, 4, 5, 8, 9, 10, 11, 12, 15],
+                    "CCC": [4, 5, 8, 9, 10, 11, 12, 15], "S7": [12, 15]}
+    assert on.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_raw_audit_counts_cells_and_repeats(spark):
     rows = [raw_row("AAA", DAY, None, 2.0, 3.0, 2.5, None),
             raw_row("AAA", DAY, None, 2.0, 3.0, 2.5, None),
