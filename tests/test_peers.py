@@ -49,3 +49,13 @@ def test_peers_equal_a_plain_search(spark, monkeypatch, block):
     rows = peers.most_alike(table, 5, 30).collect()
     assert {(row.symbol, row.position, row.peer, row.days, round(row.correlation, 9)) for row in rows} == plain_peers(returns, 5, 30)
     assert peers.most_alike(table.limit(0)).count() == 0
+
+
+def test_series_are_not_shuffled_for_each_pair_of_blocks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(peers, "BLOCK_SYMBOLS", 4)
+    table = spark.createDataFrame([(symbol, day, value) for symbol, own in made_up_returns().items() for day, value in own.items()],
+                                  "symbol string, trade_date date, return double")
+    peers.most_alike(table, 5, 30).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan
+    assert "Exchange" not in plan[plan.index("CartesianProduct"):]
