@@ -49,6 +49,17 @@ def test_merge_restamps_only_the_bars_that_changed(spark, raw, tmp_path):
     assert {run for (symbol, day), (_, run) in stored.items() if symbol == "BBB" or day == MON} == {"first"}
 
 
+def test_a_merge_looks_only_at_dates_that_later_writes_can_change(raw):
+    assert bars.dates_decided_by(raw, landing.written_after(raw, CUTOFF)) == [TUE, WED]
+
+
+def test_history_loads_the_stored_bars(spark, raw, tmp_path):
+    warehouse = Warehouse(str(tmp_path / "wh"))
+    processed, _ = jobs.transform_range(spark, raw, MON, WED, warehouse)
+    loaded, rows = jobs.history_load(spark, None, MON, WED, "first", warehouse)
+    assert rows == 6 and loaded.drop("pipeline_run_id").exceptAll(processed).isEmpty()
+
+
 def test_every_landed_row_has_one_fate(spark):
     rows = [raw_row("AAA", MON, 1.0, 2.0, 1.0, 1.0, 5.0), raw_row("AAA", MON, 1.0, 2.0, 1.0, 1.0, 5.0),  # a repeat
             raw_row("AAA", MON, 1.0, 2.0, 1.0, 9.0, 5.0, stamp="2024-03-04T09:00:00"),  # an old write

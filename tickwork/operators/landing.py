@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwork.functions.columns import utc_instant
@@ -110,7 +110,16 @@ def row_fates(raw: DataFrame) -> DataFrame:
     return counted.where("rows > 0")
 
 
+def _is_written_by(cutoff: dt.datetime) -> Column:
+    instant = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
+    return F.coalesce(utc_instant("ingested_at") <= F.lit(instant).cast("timestamp"), F.lit(False))
+
+
 def written_by(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """The landed rows written at or before ``cutoff``; a time without zone is UTC."""
-    instant = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
-    return raw.where(utc_instant("ingested_at") <= F.lit(instant).cast("timestamp"))
+    return raw.where(_is_written_by(cutoff))
+
+
+def written_after(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """All landed rows that :func:`written_by` leaves out."""
+    return raw.where(~_is_written_by(cutoff))

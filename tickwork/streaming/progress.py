@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwork import schemas
+from tickwork.operators import bars
 from tickwork.plans.marts import BAR_KEY, changed_rows
 from tickwork.session import apply_defaults
 from tickwork.sources import storage
-from tickwork.streaming.landing_stream import LOG_SCHEMA, features_on_dates
+from tickwork.streaming.landing_stream import LOG_SCHEMA
 
 RECORD_DDL = "batch_month date, rows long, dates_changed long, history_through date, bars_by_date map<date, long>"
 COMPARED = [name for name in schemas.FEATURE_COLUMNS if name not in (*BAR_KEY, "ingested_at")]
@@ -73,11 +74,11 @@ class ProgressLedger:
         if days:
             dates = sorted(days | {day + dt.timedelta(days=1) for day in days})
             added = F.count_if(F.col("change") == "insert") - F.count_if(F.col("change") == "delete")
-            changes = changed_rows(features_on_dates(before, dates), features_on_dates(after, dates), BAR_KEY, COMPARED).groupBy(
+            changes = changed_rows(bars.features_on_dates(before, dates), bars.features_on_dates(after, dates), BAR_KEY, COMPARED).groupBy(
                 "trade_date").agg(added.alias("added")).collect()
         for row in changes:
             counts[row.trade_date] = counts.get(row.trade_date, 0) + row.added
-        counts = {day: bars for day, bars in counts.items() if bars}
+        counts = {day: n for day, n in counts.items() if n}
         self.spark.createDataFrame([(month, rows, len(changes), max(counts, default=None), counts)], RECORD_DDL).coalesce(1).write.mode(
             "overwrite").parquet(f"{self.records_path}/version={batch_id}")
 
