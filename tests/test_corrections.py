@@ -123,6 +123,13 @@ def test_nan_cells_are_audited_as_missing(spark):
     assert (counts.null_ohlcv, counts.inverted_range) == (1, 0)
 
 
+def test_files_are_counted_without_sorting_their_rows(raw):
+    counts = quality.file_issue_counts(raw)
+    assert "Window" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.symbol, r.landing_date): r.rows for r in counts.collect()} == {
+        (symbol, day): 1 for symbol in ("AAA", "BBB") for day in (MON, TUE, WED)}
+
+
 def test_provider_frames_with_other_headers(spark):
     def fetch(symbol):
         frame = pd.DataFrame({"Date": [MON], "Open": [1.0], "High": [2.0], "Low": [0.5], "Close": [1.5], "Volume": [10.0]})
