@@ -13,6 +13,7 @@ from tests.builders import D, raw_frame, raw_row
 from tickwork import schemas
 from tickwork.operators import analytics, bars, landing, quality, sectors
 from tickwork.plans import jobs
+from tickwork.session import stored_once
 from tickwork.sources import feeds, storage
 from tickwork.sources.storage import Warehouse
 
@@ -53,6 +54,12 @@ def test_a_merge_looks_only_at_dates_that_later_writes_can_change(raw):
     assert bars.dates_decided_by(raw, landing.written_after(raw, CUTOFF)) == [TUE, WED]
 
 
+def test_rows_stored_once_are_read_back_without_computing_them_again(raw):
+    stored = stored_once(bars.features_from_raw(raw, 1))
+    assert "Window" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert stored.count() == 6 and stored.exceptAll(bars.features_from_raw(raw, 1)).isEmpty()
+
+
 def test_history_loads_the_stored_bars(spark, raw, tmp_path):
     warehouse = Warehouse(str(tmp_path / "wh"))
     processed, _ = jobs.transform_range(spark, raw, MON, WED, warehouse)
