@@ -46,3 +46,11 @@ def test_no_rows_leave_no_record(spark, tmp_path):
     ledger = ProgressLedger(spark, str(tmp_path))
     ledger.process_batch(spark.createDataFrame([], schemas.RAW_BARS), 0)
     assert ledger.records().count() == 0
+
+
+def test_files_that_land_together_are_one_batch(spark, tmp_path):
+    source, checkpoint, folder = (str(tmp_path / name) for name in ("landing", "checkpoint", "ledger"))
+    raw_frame(spark, MONTHS[0]).repartition(3).write.parquet(source)
+    ledger = ProgressLedger(spark, folder)
+    ledger.start(source, checkpoint).awaitTermination()
+    assert [row.rows for row in ledger.records().collect()] == [len(MONTHS[0])]
