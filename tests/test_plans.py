@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tickwork.operators import quality
 from tickwork.plans import inputs, jobs
 from tickwork.sources import tables
 
@@ -51,3 +52,21 @@ def test_scan_reads_only_needed_columns(spark, odd_root):
 def test_sector_dimension_is_broadcast(spark, odd_root):
     text = _formatted(inputs.enriched(spark, odd_root))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_clean_bars_need_one_exchange(spark, odd_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = _plan(inputs.bars.clean_bars(tables.raw_bars(spark, odd_root)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_are_spread_over_all_shuffle_partitions(spark, odd_root):
+    start, end = dt.date(2026, 1, 1), dt.date(2026, 3, 31)
+    expected = inputs.expected_symbols(spark, odd_root, start, end)
+    raw = tables.raw_bars(spark, odd_root)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for report in (inputs.universe.ingest_coverage(expected, raw, start, end), quality.raw_audit(expected, raw)):
+        assert report.rdd.getNumPartitions() == parts
