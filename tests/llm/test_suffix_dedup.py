@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,15 @@ def test_nothing_to_find(spark):
     docs = spark.createDataFrame([(None, "a " * 200), (1, None)], "doc_id long, text string")
     assert suffix_dedup.repeated_passages(docs).count() == 0
     assert suffix_dedup.repeated_passages(docs.where(F.lit(False))).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(3000).coalesce(1).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 2000)").alias("text"))
+    suffix_dedup.repeated_passages(docs)
+    sizes = [row.size for row in docs.mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) > 25_000_000 and max(sizes) < 8_000_000

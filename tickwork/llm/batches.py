@@ -1,4 +1,4 @@
-"""Cutting Arrow batches into slices of bounded text size."""
+"""Arrow batches and slices of bounded text size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2_000_000
+BATCH_BYTES = 6_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python a few megabytes at a time.
+
+    Otherwise a batch has 10,000 texts of any length, and both the executor and
+    each of its Python workers hold it whole.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",

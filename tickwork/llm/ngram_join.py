@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.llm.batches import text_slices
+from tickwork.llm.batches import bound_batches, text_slices
 from tickwork.llm.components import connected_components
 from tickwork.llm.set_tiles import BAND_GROWTH, linked_groups, shingle_sets
 from tickwork.llm.word_hashes import BASE, hash_words, mix
@@ -210,6 +210,7 @@ def near_duplicate_groups(docs: DataFrame, ngram: int = NGRAM, percent: int = PE
     ignored, and an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(docs, ngram).checkpoint()
     near = connected_components(documents_near(part_rows(docs.where("doc_id is not null"), ngram, percent)))

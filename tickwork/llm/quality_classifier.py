@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tickwork.llm.batches import text_slices
+from tickwork.llm.batches import bound_batches, text_slices
 from tickwork.llm.calibration import calibrated, fit_isotonic, fold, split_for_calibration
 from tickwork.llm.word_hashes import hash_words
 from tickwork.session import checkpoint_root
@@ -129,6 +129,7 @@ def _raw_score(model: FourierRidge) -> Column:
 def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame | None:
     """``doc_id`` and ``score`` of every document; None unless labels of both classes can be learned."""
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     described = document_statistics(docs).checkpoint()
     known = labels.where(F.col("quality").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != 0)).select(
         F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("label"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickwork.llm.batches import text_slices
+from tickwork.llm.batches import bound_batches, text_slices
 from tickwork.llm.word_hashes import BASE, Words, hash_words, mix
 from tickwork.session import checkpoint_root
 
@@ -194,6 +194,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Texts of rows that repeat a ``doc_id`` should be equal, as positions refer to it.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     order = ["core", "doc_id", "at"]
     found = sparse_suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
