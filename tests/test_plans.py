@@ -70,3 +70,12 @@ def test_pairs_are_spread_over_all_shuffle_partitions(spark, odd_root):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for report in (inputs.universe.ingest_coverage(expected, raw, start, end), quality.raw_audit(expected, raw)):
         assert report.rdd.getNumPartitions() == parts
+
+
+def test_audit_never_sends_all_file_counts_to_every_task(spark):
+    day = dt.date(2026, 1, 5)
+    expected = spark.createDataFrame([(day, "AAA"), (day, "BBB")], "run_date date, symbol string")
+    counts = spark.createDataFrame([(day, "AAA", 3, 1, 0, 0)], (
+        "landing_date date, symbol string, rows long, null_ohlcv long, inverted_range long, non_positive_close long"))
+    plan = _plan(quality.audit_from_counts(expected, counts.limit(1)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
